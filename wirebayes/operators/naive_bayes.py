@@ -118,12 +118,19 @@ def fit(examples: DataFrame, alpha: float | dict = 1.0, by: str | None = None) -
         .agg(F.count("*").alias("n"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    return fit_from_counts(counts, alpha, by)
+
+
+def fit_from_counts(counts: DataFrame, alpha: float | dict = 1.0, by: str | None = None) -> NaiveBayesModel:
+    """A model from a counts table: [by], label, term, n, with NULL-term rows holding N_c."""
+    keys = [by] if by else []
     per_class = (
         counts.groupBy(*keys, "label")
         .agg(
             F.sum(F.when(F.col("term").isNull(), F.col("n"))).alias("n_docs"),
             F.coalesce(F.sum(F.when(F.col("term").isNotNull(), F.col("n"))), F.lit(0)).alias("n_tokens"),
         )
+        .filter(F.col("n_docs") > 0)
         .limit(MAX_CLASSES + 1)
         .collect()
     )
