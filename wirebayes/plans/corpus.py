@@ -88,3 +88,32 @@ class TopicCorpus:
     def test_tokens(self, stop_lists: Sequence[str] | None | bool = None) -> DataFrame:
         """Scoring side: stop words removed and tokens shorter than 3 letters dropped."""
         return self.tokens("test", stop_lists, MIN_TEST_TOKEN_LEN)
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their own names. The fragments below restate the shared views; queries'
+# reference SQL in the job modules is assembled from them.
+ASCII_LOWER_SQL = "translate({x}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+TOKENS_SQL = (
+    "regexp_extract_all(regexp_replace(translate("
+    + ASCII_LOWER_SQL.format(x="coalesce(text, '')")
+    + ", '''.;:?!', ''), '&quot|&amp', ' ', 'g'), '[a-z]+')"
+)
+CURRENT_ARTICLES_CTE = """current_articles AS (
+  SELECT a.doc_id, a.batch, a.line_no, a.split, a.feed, a.published_at, a.received_at, a.text, v.n_versions
+  FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY received_at DESC, batch DESC, line_no DESC) AS rn
+        FROM articles) a
+  JOIN (SELECT doc_id, count(DISTINCT (batch, line_no)) AS n_versions FROM articles GROUP BY doc_id) v USING (doc_id)
+  WHERE a.rn = 1)"""
+STOP_TERMS_CTE = """stop_terms AS (
+  SELECT DISTINCT trim(term, ' ' || chr(9)) AS term FROM stop_words WHERE trim(term, ' ' || chr(9)) <> '')"""
+LABEL_SETS_CTE = """label_sets AS (
+  SELECT doc_id,
+         list_transform(list_filter(string_split(coalesce(label_line, ''), ','), lambda x: contains(x, 'CAT')),
+                        lambda x: """ + ASCII_LOWER_SQL.format(x="x") + """) AS labels
+  FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY revision DESC) AS rn FROM article_topics)
+  WHERE rn = 1)"""
+DOC_TOKENS_CTE = "doc_tokens AS (SELECT doc_id, split, " + TOKENS_SQL + " AS tokens FROM current_articles)"
+CORPUS_CTES = ",\n".join([CURRENT_ARTICLES_CTE, STOP_TERMS_CTE, LABEL_SETS_CTE, DOC_TOKENS_CTE])
+
+INGEST_ARTICLES_SQL = "WITH " + CURRENT_ARTICLES_CTE + "\nSELECT * FROM current_articles"

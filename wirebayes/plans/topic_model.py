@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wirebayes.operators import features
 from wirebayes.operators import naive_bayes as nb
 from wirebayes.operators.common import top_per_group
-from wirebayes.plans.corpus import TopicCorpus
+from wirebayes.plans.corpus import CORPUS_CTES, TopicCorpus
 
 
 def training_examples(corpus: TopicCorpus, stop_lists=None) -> DataFrame:
@@ -141,3 +141,62 @@ def stop_word_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_class.select(
         "label", "n_tokens", "n_stop", F.try_divide(F.col("n_stop").cast("double"), F.col("n_tokens")).alias("share")
     )
+
+
+# Reference SQL: the model written as the direct per-token sum over a dense
+# class x token grid, the form the rearranged sparse plan must agree with.
+TRAINING_CTES = """,
+examples AS (
+  SELECT d.doc_id, l.label FROM doc_tokens d
+  JOIN (SELECT doc_id, unnest(labels) AS label FROM label_sets) l USING (doc_id)
+  WHERE d.split = 'train'),
+train_terms AS (
+  SELECT d.doc_id, t.term FROM doc_tokens d, unnest(d.tokens) AS t(term)
+  WHERE d.split = 'train' AND t.term NOT IN (SELECT term FROM stop_terms)),
+class_docs AS (SELECT label, count(*) AS n_docs FROM examples GROUP BY label),
+n_total AS (SELECT count(*) AS n FROM examples),
+counts AS (
+  SELECT e.label, tt.term, count(*) AS n FROM examples e JOIN train_terms tt USING (doc_id)
+  GROUP BY e.label, tt.term),
+class_tokens AS (SELECT label, sum(n) AS t FROM counts GROUP BY label),
+vocab AS (SELECT count(DISTINCT term) AS v FROM counts),
+classes AS (
+  SELECT c.label, c.n_docs, ln(c.n_docs / n_total.n) AS log_prior, coalesce(ct.t, 0) AS t
+  FROM class_docs c CROSS JOIN n_total LEFT JOIN class_tokens ct USING (label))"""
+
+SCORING_CTES = TRAINING_CTES + """,
+test_terms AS (
+  SELECT d.doc_id, t.term FROM doc_tokens d, unnest(d.tokens) AS t(term)
+  WHERE d.split = 'test' AND t.term NOT IN (SELECT term FROM stop_terms) AND length(t.term) >= 3),
+token_scores AS (
+  SELECT tt.doc_id, c.label, sum(ln((coalesce(k.n, 0) + 1) / (c.t + vocab.v))) AS s
+  FROM test_terms tt CROSS JOIN classes c CROSS JOIN vocab
+  LEFT JOIN counts k ON k.label = c.label AND k.term = tt.term
+  GROUP BY tt.doc_id, c.label),
+scores AS (
+  SELECT d.doc_id, c.label, c.log_prior + coalesce(ts.s, 0) AS score
+  FROM (SELECT doc_id FROM doc_tokens WHERE split = 'test') d CROSS JOIN classes c
+  LEFT JOIN token_scores ts ON ts.doc_id = d.doc_id AND ts.label = c.label),
+best AS (
+  SELECT doc_id, label, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 6) DESC, label) AS rn FROM scores)
+  WHERE rn = 1)"""
+
+CLASSIFY_TOPICS_SQL = "WITH " + CORPUS_CTES + SCORING_CTES + "\nSELECT doc_id, label AS prediction FROM best"
+PREDICT_SQL = "WITH " + CORPUS_CTES + SCORING_CTES + "\nSELECT doc_id, label AS prediction, score FROM best"
+SCORE_DOCUMENTS_SQL = "WITH " + CORPUS_CTES + SCORING_CTES + "\nSELECT doc_id, label, score FROM scores"
+CLASS_STATS_SQL = (
+    "WITH " + CORPUS_CTES + TRAINING_CTES
+    + "\nSELECT label, n_docs, CAST(t AS BIGINT) AS n_tokens FROM classes"
+)
+CLASS_PRIORS_SQL = "WITH " + CORPUS_CTES + TRAINING_CTES + "\nSELECT label, exp(log_prior) AS prior FROM classes"
+CLASS_TERM_COUNTS_SQL = "WITH " + CORPUS_CTES + TRAINING_CTES + "\nSELECT label, term, n FROM counts"
+VOCABULARY_SIZE_SQL = "WITH " + CORPUS_CTES + TRAINING_CTES + "\nSELECT v FROM vocab"
+CORPUS_SIZE_SQL = (
+    "WITH " + CORPUS_CTES + TRAINING_CTES
+    + "\nSELECT count(*) AS n_examples, count(DISTINCT doc_id) AS n_articles FROM examples"
+)
+VOCABULARY_SQL = (
+    "WITH " + CORPUS_CTES + TRAINING_CTES
+    + "\nSELECT term, row_number() OVER (ORDER BY term) - 1 AS term_id FROM (SELECT DISTINCT term FROM counts)"
+)
