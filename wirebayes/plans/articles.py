@@ -55,3 +55,22 @@ def article_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return TopicCorpus(spark, data_dir).current.select(
         "batch", "line_no", F.coalesce(F.col("text"), F.lit("")).alias("text")
     )
+
+
+# Reference SQL (DuckDB dialect) for the delivery checks.
+BATCH_LINE_CHECK_SQL = """
+SELECT batch, n_rows, n_lines, max_line_no, max_line_no + 1 - n_lines AS missing_lines,
+       n_rows - n_lines AS repeated_rows, n_docs,
+       (max_line_no + 1 - n_lines = 0 AND n_rows = n_lines) AS ok
+FROM (SELECT batch, count(*) AS n_rows, count(DISTINCT line_no) AS n_lines, max(line_no) AS max_line_no,
+             count(DISTINCT doc_id) AS n_docs FROM articles GROUP BY batch)"""
+LATE_ARRIVAL_REPORT_SQL = """
+WITH lines AS (
+  SELECT DISTINCT batch, line_no, feed, published_at, received_at FROM articles WHERE published_at IS NOT NULL),
+delays AS (
+  SELECT feed, CAST(timezone('UTC', published_at) AS DATE) AS day,
+         epoch_us(received_at) - epoch_us(published_at) AS delay FROM lines)
+SELECT feed, day, count(*) AS n_rows, count(*) FILTER (WHERE delay > 86400000000) AS n_late,
+       count(*) FILTER (WHERE delay > 86400000000) / count(*) AS late_share,
+       max(delay) / 3600000000.0 AS max_delay_hours
+FROM delays GROUP BY feed, day"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wirebayes.functions.time import utc_month
 from wirebayes.operators import labels as lab
-from wirebayes.plans.corpus import TopicCorpus
+from wirebayes.plans.corpus import LABEL_SETS_CTE, TopicCorpus
 
 
 def current_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +61,22 @@ def class_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("month", F.array_distinct("labels").alias("labels"))
     )
     return lab.labelled_share(docs.filter(F.size("labels") > 0), ["month"])
+
+
+# Reference SQL (DuckDB dialect) for the label queries.
+_CURRENT_LINES = """current_lines AS (
+  SELECT doc_id, label_line FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY revision DESC) AS rn FROM article_topics)
+  WHERE rn = 1)"""
+WRITE_LABEL_LINES_SQL = "WITH " + _CURRENT_LINES + """
+SELECT doc_id,
+       CASE WHEN len(items) = 0 THEN 'empty list' ELSE array_to_string(items, ',') END AS label_text
+FROM (SELECT doc_id, list_filter(string_split(coalesce(label_line, ''), ','), lambda x: contains(x, 'CAT')) AS items
+      FROM current_lines)"""
+LABEL_CARDINALITY_SQL = "WITH " + LABEL_SETS_CTE + """
+SELECT len(list_distinct(labels))::INTEGER AS n_labels, count(*) AS n_articles FROM label_sets GROUP BY 1"""
+LABEL_COOCCURRENCE_SQL = "WITH " + LABEL_SETS_CTE + """,
+items AS (SELECT DISTINCT doc_id, unnest(labels) AS label FROM label_sets)
+SELECT a.label AS label_a, b.label AS label_b, count(*) AS n_articles
+FROM items a JOIN items b ON a.doc_id = b.doc_id AND a.label < b.label
+GROUP BY a.label, b.label"""

@@ -10,7 +10,7 @@ from wirebayes.functions.text import tokens as token_expr
 from wirebayes.functions.text import remove_terms
 from wirebayes.operators import features, stats
 from wirebayes.operators import tokens as tok
-from wirebayes.plans.corpus import TopicCorpus
+from wirebayes.plans.corpus import CORPUS_CTES, CURRENT_ARTICLES_CTE, TopicCorpus
 from wirebayes.sources.stop_words import read_stop_word_list as clean_stop_list
 
 # Relative standard deviation asked of the HyperLogLog++ sketches. The sketch
@@ -161,3 +161,58 @@ def approx_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = TopicCorpus(spark, data_dir).tokens(extra_columns=["published_at"])
     return stats.vocabulary_growth(docs.filter(F.col("published_at").isNotNull()))
+
+
+# Reference SQL (DuckDB dialect) for the term features and word statistics.
+_TERMS_CTE = """doc_terms AS (
+  SELECT d.doc_id, t.term, count(*) AS n, len(d.tokens) AS len
+  FROM doc_tokens d, unnest(d.tokens) AS t(term) GROUP BY d.doc_id, t.term, len(d.tokens))"""
+DOCUMENT_LENGTHS_SQL = "WITH " + CORPUS_CTES + "\nSELECT doc_id, len(tokens)::BIGINT AS n_tokens FROM doc_tokens"
+TERM_COUNTS_SQL = "WITH " + CORPUS_CTES + ",\n" + _TERMS_CTE + "\nSELECT doc_id, term, n FROM doc_terms"
+TERM_FREQUENCY_SQL = "WITH " + CORPUS_CTES + ",\n" + _TERMS_CTE + "\nSELECT doc_id, term, n / len AS tf FROM doc_terms"
+DOCUMENT_FREQUENCY_SQL = (
+    "WITH " + CORPUS_CTES + ",\n" + _TERMS_CTE + "\nSELECT term, count(*) AS df FROM doc_terms GROUP BY term"
+)
+INVERSE_DOCUMENT_FREQUENCY_SQL = (
+    "WITH " + CORPUS_CTES + ",\n" + _TERMS_CTE
+    + "\nSELECT term, count(*) AS df, ln((SELECT count(*) FROM doc_tokens) / count(*)) AS idf FROM doc_terms GROUP BY term"
+)
+TF_IDF_SQL = "WITH " + CORPUS_CTES + """,
+kept AS (
+  SELECT d.doc_id, t.term FROM doc_tokens d, unnest(d.tokens) AS t(term)
+  WHERE t.term NOT IN (SELECT term FROM stop_terms)),
+lens AS (SELECT doc_id, count(*) AS len FROM kept GROUP BY doc_id),
+terms AS (SELECT doc_id, term, count(*) AS n FROM kept GROUP BY doc_id, term),
+dfs AS (SELECT term, count(*) AS df FROM terms GROUP BY term)
+SELECT doc_id, term, n / len * ln((SELECT count(*) FROM doc_tokens) / df) AS tfidf
+FROM terms JOIN lens USING (doc_id) JOIN dfs USING (term)"""
+TFIDF_WEIGHTS_SQL = "WITH " + CURRENT_ARTICLES_CTE + """,
+raw AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^ \\t\\n\\r\\f\\x0B]+') AS tokens FROM current_articles),
+terms AS (SELECT r.doc_id, t.term, count(*) AS n, len(r.tokens) AS len
+          FROM raw r, unnest(r.tokens) AS t(term) GROUP BY r.doc_id, t.term, len(r.tokens)),
+dfs AS (SELECT term, count(*) AS df FROM terms GROUP BY term)
+SELECT doc_id, term, n / len AS tf, ln((SELECT count(*) FROM raw) / df) AS idf,
+       n / len * ln((SELECT count(*) FROM raw) / df) AS tfidf
+FROM terms JOIN dfs USING (term)"""
+WORD_FREQUENCIES_SQL = "WITH " + CORPUS_CTES.replace("'''.;:?!'", "'''.;:?!-'") + """,
+counts AS (
+  SELECT t.term, count(*) AS n FROM doc_tokens d, unnest(d.tokens) AS t(term)
+  WHERE t.term NOT IN (SELECT term FROM stop_terms) GROUP BY t.term)
+SELECT term, n, row_number() OVER (ORDER BY n DESC, term) AS rank FROM counts"""
+ZIPF_STOP_WORDS_SQL = "WITH " + CORPUS_CTES + """,
+base AS (SELECT DISTINCT trim(term, ' ' || chr(9)) AS term FROM stop_words WHERE list_name = 'english'),
+counts AS (
+  SELECT t.term, count(*) AS n FROM doc_tokens d, unnest(d.tokens) AS t(term)
+  WHERE t.term NOT IN (SELECT term FROM base) GROUP BY t.term)
+SELECT term, n, rank FROM (SELECT term, n, row_number() OVER (ORDER BY n DESC, term) AS rank FROM counts)
+WHERE rank <= 20"""
+DOCUMENT_LENGTH_PERCENTILES_SQL = "WITH " + CORPUS_CTES + """,
+lens AS (SELECT split, len(tokens) AS n FROM doc_tokens),
+ranked AS (SELECT split, n, row_number() OVER (PARTITION BY split ORDER BY n) AS pos,
+                  count(*) OVER (PARTITION BY split) AS total FROM lens)
+SELECT split, count(*) AS n_articles,
+       min(CASE WHEN pos * 100 >= total * 50 THEN n END)::BIGINT AS p50,
+       min(CASE WHEN pos * 100 >= total * 90 THEN n END)::BIGINT AS p90,
+       min(CASE WHEN pos * 100 >= total * 99 THEN n END)::BIGINT AS p99,
+       max(n)::BIGINT AS max_tokens, avg(n) AS mean_tokens
+FROM ranked GROUP BY split"""
