@@ -5,8 +5,9 @@ table); every job keeps its progress in a checkpoint folder, so a stopped job
 resumes at the first unfinished micro-batch. Upserts go through
 ``foreachBatch`` into versioned tables keyed by the micro-batch id, which makes
 a replayed micro-batch rewrite its own version instead of applying twice.
-Windowed counts use event-time watermarks and append mode, so each window is
-emitted once, when it can no longer change.
+Windowed counts de-duplicate lines under an event-time watermark and merge
+each micro-batch's counts into their table, so the table is complete as soon
+as the available input has been read.
 
 Every job function takes (spark, data_dir), runs the stream until the
 available input is processed (``availableNow``) and returns the resulting
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType
 
 from wirebayes.functions.labels import select_label_set
 from wirebayes.functions.text import drop_short, remove_terms, tokens
@@ -282,46 +283,77 @@ def _kept_lines(stream: DataFrame) -> DataFrame:
 # Watermark delay on published_at: a kept line is received at most 24 hours
 # after publication, and lines arrive in received order, so no kept line is
 # ever older than the newest publication time seen minus 24 hours. One more hour
-# covers the width of the hourly window.
+# covers the width of the hourly window. The watermark bounds the state of the
+# line de-duplication; the counts themselves are merged into a table per
+# micro-batch, so the table is complete whenever the input has been read.
 WATERMARK = "25 hours"
 
+HOURLY = StructType(
+    [
+        StructField("window_start", SCHEMAS["articles"]["published_at"].dataType),
+        StructField("feed", StringType()),
+        StructField("doc_id", LongType()),
+        StructField("n_rows", LongType()),
+    ]
+)
+DAILY = StructType(
+    [
+        StructField("day", DateType()),
+        StructField("term", StringType()),
+        StructField("n", LongType()),
+    ]
+)
+
 
-def run_feed_volume(spark: SparkSession, data_dir: str, state_dir: str) -> str:
-    out = f"{state_dir}/feed_volume"
+def _kept_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = _kept_lines(read_stream(spark, data_dir, "articles")).withWatermark("published_at", WATERMARK)
-    lines = kept.dropDuplicatesWithinWatermark(["batch", "line_no"])
-    per_doc = lines.groupBy(F.window("published_at", "1 hour").alias("w"), "feed", "doc_id").agg(
-        F.count("*").alias("rows")
-    )
-    hourly = per_doc.groupBy(F.col("w"), "feed").agg(
-        F.count("*").alias("n_articles"), F.sum("rows").alias("n_rows")
-    ).select(F.col("w.start").alias("window_start"), "feed", "n_articles", "n_rows")
-    _run(hourly.writeStream.outputMode("append").format("parquet").option("path", out)
+    return kept.dropDuplicatesWithinWatermark(["batch", "line_no"])
+
+
+def run_feed_volume(spark: SparkSession, data_dir: str, state_dir: str) -> VersionedTable:
+    """Per (hour, feed, doc_id) line counts, merged into a table per micro-batch."""
+    table = VersionedTable(spark, f"{state_dir}/hourly_docs", HOURLY)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.groupBy(utc_hour("published_at").alias("window_start"), "feed", "doc_id").agg(
+            F.count("*").alias("n_rows")
+        )
+        merged = table.read(batch_id).unionByName(rows).groupBy("window_start", "feed", "doc_id").agg(
+            F.sum("n_rows").cast("bigint").alias("n_rows")
+        )
+        table.write(merged, batch_id)
+
+    _run(_kept_distinct_lines(spark, data_dir).writeStream.foreachBatch(each)
          .option("checkpointLocation", f"{state_dir}/checkpoint"))
-    return out
+    return table
 
 
 def stream_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_feed_volume(spark, data_dir, scratch_path(spark, "stream_feed_volume"))
-    return spark.read.parquet(out).select("window_start", "feed", "n_articles", F.col("n_rows").cast("bigint"))
+    per_doc = run_feed_volume(spark, data_dir, scratch_path(spark, "stream_feed_volume")).read()
+    return per_doc.groupBy("window_start", "feed").agg(
+        F.count("*").alias("n_articles"), F.sum("n_rows").cast("bigint").alias("n_rows")
+    )
 
 
-def run_daily_term_counts(spark: SparkSession, data_dir: str, state_dir: str) -> str:
-    out = f"{state_dir}/daily_term_counts"
+def run_daily_term_counts(spark: SparkSession, data_dir: str, state_dir: str) -> VersionedTable:
     stops = TopicCorpus(spark, data_dir).stop_terms(None)
-    kept = _kept_lines(read_stream(spark, data_dir, "articles")).withWatermark("published_at", WATERMARK)
-    lines = kept.dropDuplicatesWithinWatermark(["batch", "line_no"])
-    terms = lines.select("published_at", F.explode(remove_terms(tokens("text"), stops)).alias("term"))
-    daily = terms.groupBy(F.window("published_at", "1 day").alias("w"), "term").agg(F.count("*").alias("n"))
-    _run(daily.select(utc_day(F.col("w.start")).alias("day"), "term", "n")
-         .writeStream.outputMode("append").format("parquet").option("path", out)
+    table = VersionedTable(spark, f"{state_dir}/daily_terms", DAILY)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        terms = batch.select(utc_day("published_at").alias("day"), F.explode(remove_terms(tokens("text"), stops)).alias("term"))
+        counts = terms.groupBy("day", "term").agg(F.count("*").alias("n"))
+        merged = table.read(batch_id).unionByName(counts).groupBy("day", "term").agg(
+            F.sum("n").cast("bigint").alias("n")
+        )
+        table.write(merged, batch_id)
+
+    _run(_kept_distinct_lines(spark, data_dir).writeStream.foreachBatch(each)
          .option("checkpointLocation", f"{state_dir}/checkpoint"))
-    return out
+    return table
 
 
 def stream_daily_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_daily_term_counts(spark, data_dir, scratch_path(spark, "stream_terms"))
-    return spark.read.parquet(out)
+    return run_daily_term_counts(spark, data_dir, scratch_path(spark, "stream_terms")).read()
 
 
 # -- model counts -------------------------------------------------------------
