@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wirebayes.functions.text import drop_short, normalized_text, raw_tokens, remove_terms, tokens
 
