@@ -18,6 +18,21 @@ def chunks(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(CHUNK_PATTERN), F.lit(0))
 
 
+def with_whole_texts(recipes: DataFrame, ambiguous: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the whole text to recipes that hold an ambiguous chunk identifier, and an empty text to the others."""
+    to_compare = (
+        recipes.select("id", "text_sha256", F.explode("recipe").alias("chunk_id"))
+        .join(ambiguous, "chunk_id", "left_semi")
+        .select("id", "text_sha256")
+        .distinct()
+        .join(texts.select("id", "text", F.sha2("text", 256).alias("text_sha256")).distinct(), ["id", "text_sha256"])
+        .withColumnRenamed("text", "whole_text")
+    )
+    return recipes.join(to_compare, ["id", "text_sha256"], "left").withColumn(
+        "whole_text", F.coalesce("whole_text", F.lit(""))
+    )
+
+
 def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents with identical text and keep the row with the largest id.
 
@@ -45,17 +60,11 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
         .select(F.xxhash64("chunk").alias("chunk_id"), "chunk")
         .distinct()
     )
-    ambiguous = distinct_chunks.groupBy("chunk_id").count().filter("count > 1").select("chunk_id")
-    to_compare = (
-        recipes.select("id", F.explode("recipe").alias("chunk_id"))
-        .join(ambiguous, "chunk_id", "left_semi")
-        .select("id")
-        .distinct()
-        .join(texts, "id")
-        .select("id", F.sha2("text", 256).alias("text_sha256"), F.col("text").alias("whole_text"))
-        .distinct()
-    )
-    keyed = recipes.join(to_compare, ["id", "text_sha256"], "left").withColumn("whole_text", F.coalesce("whole_text", F.lit("")))
+    ambiguous = materialize(distinct_chunks.groupBy("chunk_id").count().filter("count > 1").select("chunk_id"))
+    if ambiguous.isEmpty():
+        keyed = recipes.withColumn("whole_text", F.lit(""))
+    else:
+        keyed = with_whole_texts(recipes, ambiguous, texts)
     groups = keyed.groupBy("recipe", "whole_text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
     return keyed.join(groups, ["recipe", "whole_text"]).select(
         F.col("id").alias(id_column),
