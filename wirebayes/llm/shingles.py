@@ -70,6 +70,7 @@ def window_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.
         total = (total + words[i : i + n]) * np.uint64(BASE)
     whole = np.ones(len(words) + size, dtype=bool)
     for i in range(1, size):
-        whole[np.maximum(bounds[1:] - i, 0)] = False
+        crossing = bounds[1:] - i
+        whole[crossing[crossing >= 0]] = False
     starts = np.flatnonzero(whole[:n])
     return mix(total[starts]), starts
