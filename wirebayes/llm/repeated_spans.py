@@ -143,8 +143,8 @@ def repeated_spans(
     a document may overlap. Every window of ``min_words`` words belongs to one anchor.
     Windows whose anchor is in one document only cannot repeat and stay where they are. The
     passages around a shared anchor meet in one task, where those of smaller ids form the
-    reference. NULL, empty and short texts have no spans; a passage that repeats only
-    within its own document is not a repeat.
+    reference. NULL, empty and short texts and rows without an id have no spans; a passage
+    that repeats only within its own document is not a repeat.
     """
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,7 +204,7 @@ def repeated_spans(
             yield as_spans(found)
         yield as_spans(list(spans_seen_before(passages, min_words, shard_words)))
 
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
     shared = (
         texts.mapInArrow(find_anchors, "anchor long, id long")
         .repartition("anchor")

@@ -96,7 +96,7 @@ def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     finite = F.forall("vector", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), F.lit(False)))
     return vectors.select(
         F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<float>").alias("vector")
-    ).where(F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0)).withColumn(
+    ).where(F.col("id").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0)).withColumn(
         "dimension", F.size("vector")
     )
 
