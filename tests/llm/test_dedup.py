@@ -150,12 +150,12 @@ def slow_distance(a, b):
 def test_edit_distance():
     rng = random.Random(5)
     for _ in range(500):
-        a, b = ("".join(rng.choice("abc") for _ in range(rng.randrange(12))) for _ in range(2))
+        a, b = (bytes(rng.choice(b"abc") for _ in range(rng.randrange(12))) for _ in range(2))
         assert line_dedup.edit_distance(a, b) == slow_distance(a, b)
 
 
 def test_repeated_lines_stay_once(spark):
-    line, other = " ".join(words(60, 60)), " ".join(words(61, 40))
+    line, other = " ".join(words(60, 200)), " ".join(words(61, 40))
     close = line.replace(line.split()[30], "changed")
     texts = [f"{line}\n{other}\n\n...", f"{line.upper()}!\nnew text here\n\n...", f"intro words\n{close}", None, "", f"{other}\n{line}"]
     df = frame(spark, texts)
@@ -168,7 +168,7 @@ def test_repeated_lines_stay_once(spark):
 
 
 def test_crowded_blocks_still_connect(spark):
-    base = words(70, 50)
+    base = words(70, 200)
     texts = [" ".join(base[:i] + ["swap%d" % i] + base[i + 1 :]) for i in range(50)]
     removed = line_dedup.repeated_lines(frame(spark, texts), block_lines=5).count()
     assert removed == 49

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirebayes.llm.shingles import byte_parts, window_hashes, word_hashes
+from wirebayes.llm.shingles import byte_parts, rows_of_repeated_keys, window_hashes, word_hashes
 from wirebayes.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -158,20 +158,6 @@ def repeated_spans(
                     [pa.array(hashes[new].view(np.int64)), batch.column(0).take(pa.array(text[new] + at))], ["anchor", "id"]
                 )
 
-    def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by anchor. The last row of a batch waits for the next one.
-        before, anchor, ids = None, np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            anchor, ids = np.append(anchor[-1:], batch.column(0)), np.append(ids[-1:], batch.column(1))
-            if not len(anchor):
-                continue
-            same = anchor[1:] == anchor[:-1]
-            shared = (np.append(before == anchor[0], same) | np.append(same, False))[:-1]
-            yield pa.RecordBatch.from_arrays([pa.array(anchor[:-1][shared]), pa.array(ids[:-1][shared])], ["anchor", "id"])
-            before = anchor[-2] if len(anchor) > 1 else before
-        if len(anchor) and anchor[-1] == before:
-            yield pa.RecordBatch.from_arrays([pa.array(anchor[-1:]), pa.array(ids[-1:])], ["anchor", "id"])
-
     def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = batch.column(2)
@@ -204,12 +190,12 @@ def repeated_spans(
             yield as_spans(found)
         yield as_spans(list(spans_seen_before(passages, min_words, shard_words)))
 
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("content")).where("id is not null")
     shared = (
         texts.mapInArrow(find_anchors, "anchor long, id long")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "id")
-        .mapInArrow(keep_shared, "anchor long, id long")
+        .mapInArrow(rows_of_repeated_keys, "anchor long, id long")
         .groupBy("id")
         .agg(F.collect_list("anchor").alias("anchors"))
     )
@@ -263,9 +249,12 @@ def remove_repeated_spans(
                     ["id", "n_words", "n_removed", "kept_text"],
                 )
 
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("content"))
+    # The same rows as in repeated_spans, so Spark moves the texts to their documents once for both.
+    known = texts.where("id is not null").join(spans.withColumnRenamed(id_column, "id"), "id", "left")
+    nothing = F.lit(None).cast(known.schema["spans"].dataType).alias("spans")
     return (
-        texts.join(spans.withColumnRenamed(id_column, "id"), "id", "left")
+        known.unionByName(texts.where("id is null").select("id", "content", nothing))
         .mapInArrow(cut, "id long, n_words long, n_removed long, kept_text string")
         .withColumnRenamed("id", id_column)
     )

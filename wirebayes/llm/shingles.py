@@ -40,15 +40,22 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(n - 1, base, dtype=np.uint64))])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool) -> tuple[np.ndarray, ...]:
+#: Bytes that are part of a word: all but space and the controls 9 to 13, or only letters,
+#: digits and what is not ASCII.
+NOT_SPACE = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
+ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+
+
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, fold_case: bool, word_bytes: np.ndarray = NOT_SPACE
+) -> tuple[np.ndarray, ...]:
     """(hash, start byte, end byte) of each word, and for each text the index of its first word.
 
-    Words are runs of characters other than space and the ASCII controls 9 to 13.
     ``fold_case`` lower-cases A-Z.
     """
     inside = np.empty(len(data) + 2, dtype=bool)
     inside[0] = inside[-1] = False
-    inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
+    inside[1:-1] = word_bytes[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))
@@ -74,3 +81,20 @@ def window_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.
         whole[crossing[crossing >= 0]] = False
     starts = np.flatnonzero(whole[:n])
     return mix(total[starts]), starts
+
+
+def rows_of_repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows whose key is in more than one row. Rows are (key, id), sorted by key; only one is held back."""
+    before, keys, ids = None, np.zeros(0, np.int64), np.zeros(0, np.int64)
+    names = ["key", "id"]
+    for batch in batches:
+        names = batch.schema.names
+        keys, ids = np.append(keys[-1:], batch.column(0)), np.append(ids[-1:], batch.column(1))
+        if not len(keys):
+            continue
+        same = keys[1:] == keys[:-1]
+        repeated = (np.append(before == keys[0], same) | np.append(same, False))[:-1]
+        yield pa.RecordBatch.from_arrays([pa.array(keys[:-1][repeated]), pa.array(ids[:-1][repeated])], names)
+        before = keys[-2] if len(keys) > 1 else before
+    if len(keys) and keys[-1] == before:
+        yield pa.RecordBatch.from_arrays([pa.array(keys[-1:]), pa.array(ids[-1:])], names)
