@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,9 +12,11 @@ from pyspark.sql import functions as F
 from wirebayes.operators.common import top_per_group
 from wirebayes.session import materialize
 
+#: Links that a vector chooses, and vectors of a layer for each one in the layer above.
+N_LINKS = 16
 INDEX_SCHEMA = (
     "shard int, dimension int, ids array<long>, vectors binary, "
-    "layers array<struct<nodes: array<int>, starts: array<int>, neighbours: array<int>>>"
+    "layers array<struct<starts: array<int>, neighbours: array<int>>>"
 )
 
 
@@ -26,69 +27,83 @@ def link_layer(unit: np.ndarray, n_links: int, n_candidates: int) -> tuple[np.nd
     out if it is nearer to a chosen neighbour than to the vector itself. Links work both ways.
     """
     n = len(unit)
-    cosine = unit @ unit.T
-    np.fill_diagonal(cosine, -2)
     k = min(n_candidates, n - 1)
-    near = np.argpartition(-cosine, k - 1, axis=1)[:, :k] if k > 0 else np.zeros((n, 0), dtype=np.int64)
-    rows = np.arange(n)
-    near = near[rows[:, None], np.argsort(-cosine[rows[:, None], near], axis=1, kind="stable")]
-    chosen = np.full((n, n_links), -1)
-    count = np.zeros(n, dtype=np.int64)
-    for c in near.T:
-        between = np.where(chosen >= 0, cosine[c[:, None], chosen], -2).max(axis=1)
-        take = (count < n_links) & (between < cosine[rows, c])
-        chosen[rows[take], count[take]] = c[take]
-        count += take
-    a, b = np.repeat(rows, n_links), chosen.reshape(-1)
-    a, b = a[b >= 0], b[b >= 0]
-    links = np.unique(np.concatenate([a * n + b, b * n + a]))
-    return np.searchsorted(links, rows * n), links % n
+    links = []
+    for at in range(0, n if k else 0, 512):
+        own = unit[at : at + 512]
+        rows = np.arange(len(own))
+        cosine = own @ unit.T
+        cosine[rows, rows + at] = -2
+        near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
+        near = near[rows[:, None], np.argsort(-cosine[rows[:, None], near], axis=1, kind="stable")]
+        chosen = np.zeros((len(own), n_links, unit.shape[1]), dtype=np.float32)
+        count = np.zeros(len(own), dtype=np.int64)
+        for c in near.T:
+            between = np.einsum("ijk,ik->ij", chosen, unit[c])
+            between[np.arange(n_links) >= count[:, None]] = -2
+            take = rows[(count < n_links) & (between.max(axis=1) < cosine[rows, c])]
+            chosen[take, count[take]] = unit[c[take]]
+            count[take] += 1
+            links += [(take + at) * n + c[take], c[take] * n + take + at]
+    flat = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *links]))
+    return np.searchsorted(flat, np.arange(n + 1) * n), flat % n
 
 
 def build_layers(unit: np.ndarray, n_links: int, n_candidates: int) -> list[dict]:
-    """The graph of one shard, coarsest layer last. Every layer keeps one in ``n_links`` vectors of the one below."""
-    layers, nodes = [], np.arange(len(unit))
+    """The graph of one shard, finest layer first. Each layer holds every ``n_links``-th vector of the one before."""
+    layers = []
     while True:
-        starts, neighbours = link_layer(unit[nodes], n_links, n_candidates)
-        layers.append({"nodes": nodes.tolist(), "starts": [*starts.tolist(), len(neighbours)],
-                       "neighbours": nodes[neighbours].tolist()})
-        if len(nodes) <= n_links:
+        starts, neighbours = link_layer(unit, n_links, n_candidates)
+        layers.append({"starts": starts.tolist(), "neighbours": neighbours.tolist()})
+        if len(unit) <= n_links:
             return layers
-        nodes = nodes[::n_links]
+        unit = unit[::n_links]
 
 
 class Graph:
     """A shard's graph, ready to be searched."""
 
-    def __init__(self, unit: np.ndarray, layers: list[dict]) -> None:
-        self.unit = unit
-        self.layers = [
-            dict(zip(x["nodes"], np.split(np.array(x["neighbours"], dtype=np.int64), x["starts"][1:-1]))) for x in layers
-        ]
+    def __init__(self, unit: np.ndarray, layers: list[dict], n_links: int) -> None:
+        self.n_links = n_links
+        self.layers = []
+        for x in layers:
+            self.layers.append((unit, np.array(x["starts"]), np.array(x["neighbours"], dtype=np.int64), np.zeros(len(unit), bool)))
+            unit = unit[::n_links]
 
-    def search(self, query: np.ndarray, k: int, width: int) -> list[int]:
+    def search(self, query: np.ndarray, k: int, width: int) -> np.ndarray:
         """About the ``k`` nearest: walk towards the query layer by layer, keeping ``width`` candidates in the last."""
-        here = next(iter(self.layers[-1]))
-        for depth in range(len(self.layers) - 1, -1, -1):
-            links, keep = self.layers[depth], width if depth == 0 else 1
-            score = float(self.unit[here] @ query)
-            seen, best, to_visit = {here}, [(score, here)], [(-score, here)]
-            while to_visit:
-                score, node = heapq.heappop(to_visit)
-                if len(best) >= keep and -score < best[0][0]:
-                    break
-                fresh = [x for x in links[node].tolist() if x not in seen]
-                if not fresh:
-                    continue
-                seen.update(fresh)
-                for x, s in zip(fresh, (self.unit[fresh] @ query).tolist()):
-                    if len(best) < keep or s > best[0][0]:
-                        heapq.heappush(to_visit, (-s, x))
-                        heapq.heappush(best, (s, x))
-                        if len(best) > keep:
-                            heapq.heappop(best)
-            here = max(best)[1]
-        return [x for _, x in heapq.nlargest(k, best)]
+        here = np.zeros(1, dtype=np.int64)
+        for layer in self.layers[:0:-1]:
+            here = walk(*layer, query, here, self.n_links, 4)[:4] * self.n_links
+        return walk(*self.layers[0], query, here, width, 16)[:k]
+
+
+def walk(unit: np.ndarray, starts: np.ndarray, neighbours: np.ndarray, seen: np.ndarray,
+         query: np.ndarray, here: np.ndarray, width: int, step: int) -> np.ndarray:
+    """The best ``width`` vectors found in one layer, best first.
+
+    Visits the neighbours of the ``step`` best candidates at a time, until those of the
+    best ``width`` are all visited. ``seen`` is all false before and after.
+    """
+    nodes, scores, fresh = here, unit[here] @ query, np.ones(len(here), dtype=bool)
+    seen[here] = True
+    touched = [here]
+    while fresh.any():
+        visit = np.flatnonzero(fresh)[:step]
+        fresh[visit] = False
+        found = np.concatenate([neighbours[starts[x] : starts[x + 1]] for x in nodes[visit].tolist()])
+        found = np.unique(found[~seen[found]])
+        if len(found):
+            seen[found] = True
+            touched.append(found)
+            nodes = np.concatenate([nodes, found])
+            scores = np.concatenate([scores, unit[found] @ query])
+            fresh = np.concatenate([fresh, np.ones(len(found), dtype=bool)])
+            best = np.argsort(-scores, kind="stable")[:width]
+            nodes, scores, fresh = nodes[best], scores[best], fresh[best]
+    for x in touched:
+        seen[x] = False
+    return nodes
 
 
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -102,7 +117,7 @@ def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 
 def build_index(
-    distinct: DataFrame, shard_size: int = 4096, n_links: int = 16, n_candidates: int = 64
+    distinct: DataFrame, shard_size: int = 16_384, n_candidates: int = 64
 ) -> DataFrame:
     """One row per shard of about ``shard_size`` vectors: ids, vectors and the layers of the graph.
 
@@ -116,10 +131,10 @@ def build_index(
         unit = vectors / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True).astype(np.float32)
         return pa.Table.from_pylist(
             [{"shard": key[0].as_py(), "dimension": key[1].as_py(), "ids": table["id"].to_pylist(),
-              "vectors": vectors.tobytes(), "layers": build_layers(unit, n_links, n_candidates)}],
+              "vectors": vectors.tobytes(), "layers": build_layers(unit, N_LINKS, n_candidates)}],
             schema=pa.schema([
                 ("shard", pa.int32()), ("dimension", pa.int32()), ("ids", pa.list_(pa.int64())), ("vectors", pa.binary()),
-                ("layers", pa.list_(pa.struct([(c, pa.list_(pa.int32())) for c in ("nodes", "starts", "neighbours")])))]),
+                ("layers", pa.list_(pa.struct([(c, pa.list_(pa.int32())) for c in ("starts", "neighbours")])))]),
         )
 
     shard = F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int")
@@ -145,7 +160,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, width: int = 200,
             for row in batch.to_pylist():
                 vectors = np.frombuffer(row["vectors"], dtype=np.float32).reshape(len(row["ids"]), -1).astype(np.float64)
                 norms = np.linalg.norm(vectors, axis=1)
-                graph = Graph((vectors / norms[:, None]).astype(np.float32), row["layers"])
+                graph = Graph((vectors / norms[:, None]).astype(np.float32), row["layers"], N_LINKS)
                 found: dict[str, list] = {"query_id": [], "id": [], "score": []}
                 for q in row["queries"]:
                     query = np.array(q["vector"], dtype=np.float64)
