@@ -1,5 +1,4 @@
-"""Job-level laws: streams equal their batch counterparts, restarts and arrival
-order do not change results, sketches stay within their bounds, exact top-k
+"""Job-level laws: arrival order does not change results, sketches stay within their bounds, exact top-k
 searches equal brute force."""
 
 import pytest
@@ -8,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.conftest import normalized
 from wirebayes.operators.features import unit_vectors
-from wirebayes.plans import articles, evaluation, experiments, labels, similarity, text_stats, topic_model, topic_runs
+from wirebayes.plans import articles, similarity, text_stats, topic_model, topic_runs
 from wirebayes.plans.corpus import TopicCorpus
 from wirebayes.session import scratch_path
 from wirebayes.sources.lines import read_numbered_lines, write_lines
-from wirebayes.streaming import jobs
 
 
 @pytest.fixture(scope="module", params=["odd"])
@@ -24,55 +22,6 @@ def same(a, b):
     assert normalized(a.collect()) == normalized(b.collect())
 
 
-def test_stream_ingest_equals_batch(spark, data_dir):
-    same(jobs.stream_ingest_articles(spark, data_dir), articles.ingest_articles(spark, data_dir))
-
-
-def test_stream_labels_equal_batch(spark, data_dir):
-    same(jobs.stream_label_upserts(spark, data_dir), labels.current_topic_labels(spark, data_dir))
-
-
-def test_stream_classify_equals_batch(spark, data_dir):
-    same(jobs.stream_classify_articles(spark, data_dir), topic_model.classify_topics(spark, data_dir))
-
-
-def test_stream_model_counts_equal_class_stats(spark, data_dir):
-    same(jobs.stream_model_counts(spark, data_dir), topic_model.class_stats(spark, data_dir))
-
-
-def test_stream_scoreboard_equals_accuracy(spark, data_dir):
-    same(jobs.stream_run_scoreboard(spark, data_dir), evaluation.accuracy(spark, data_dir))
-
-
-def test_stream_feed_volume_equals_batch_count(spark, data_dir):
-    corpus = TopicCorpus(spark, data_dir)
-    delay = F.unix_micros("received_at") - F.unix_micros("published_at")
-    kept = corpus.articles.filter(F.col("published_at").isNotNull() & (delay <= 24 * 3_600_000_000))
-    hour = F.timestamp_micros(F.floor(F.unix_micros("published_at") / 3_600_000_000) * 3_600_000_000)
-    expected = kept.groupBy(hour.alias("window_start"), "feed").agg(
-        F.count_distinct("doc_id").alias("n_articles"), F.count_distinct("batch", "line_no").alias("n_rows")
-    )
-    same(jobs.stream_feed_volume(spark, data_dir), expected)
-
-
-def test_stream_daily_terms_total(spark, data_dir):
-    got = jobs.stream_daily_term_counts(spark, data_dir)
-    assert got.filter(F.col("n") <= 0).count() == 0
-    assert got.select("day", "term").distinct().count() == got.count()
-
-
-def test_resume_after_stop_equals_full_run(spark, data_dir):
-    state = scratch_path(spark, "resume-test")
-    stopped = topic_runs.run_resumable_classification(spark, data_dir, state, batches_per_step=1, max_steps=0)
-    assert stopped.count() == 0
-    full = topic_runs.run_resumable_classification(spark, data_dir, state, batches_per_step=1)
-    again = topic_runs.run_resumable_classification(spark, data_dir, state, batches_per_step=1)
-    expected = topic_model.classify_topics(spark, data_dir)
-    same(full, expected)
-    same(again, expected)
-    assert full.count() == full.select("doc_id").distinct().count()
-
-
 def test_incremental_counts_any_order(spark, data_dir):
     expected = topic_model.class_term_counts(spark, data_dir)
     forward = topic_runs.replay_arrivals(spark, data_dir, scratch_path(spark, "inc-f"))
@@ -127,23 +76,3 @@ def test_model_laws(spark, data_dir):
     margin = topic_model.prediction_margin(spark, data_dir)
     assert margin.filter(F.col("margin") < 0).count() == 0
     same(margin.select("doc_id", "prediction"), topic_model.classify_topics(spark, data_dir))
-
-
-def test_experiments_shapes(spark, data_dir):
-    cv = experiments.cross_validated_accuracy(spark, data_dir).collect()
-    assert sorted(r.fold for r in cv) == [0, 1, 2, 3, 4]
-    sweep = {r.alpha: r for r in experiments.smoothing_sweep(spark, data_dir).collect()}
-    base = evaluation_counts(spark, data_dir)
-    assert (sweep[1.0].n_true, sweep[1.0].n_false, sweep[1.0].n_skipped) == base
-
-
-def evaluation_counts(spark, data_dir):
-    """Verdicts of classify_topics' predictions, judged like the sweep judges them."""
-    corpus = TopicCorpus(spark, data_dir)
-    preds = topic_model.classify_topics(spark, data_dir).join(corpus.labels, "doc_id", "left")
-    rows = preds.select(
-        F.when(F.coalesce(F.size("labels"), F.lit(0)) <= 0, "S")
-        .when(F.array_contains("labels", F.col("prediction")), "T").otherwise("F").alias("v")
-    ).groupBy("v").count().collect()
-    d = {r.v: r["count"] for r in rows}
-    return d.get("T", 0), d.get("F", 0), d.get("S", 0)

@@ -12,25 +12,18 @@ ARTICLE_COLUMNS = ["doc_id", "batch", "line_no", "split", "feed", "published_at"
 
 
 def current_articles(articles: DataFrame) -> DataFrame:
-    """Latest version of each article, with the number of versions it has.
-
-    The latest version is the line with the greatest received_at, then batch,
-    then line_no. Exact repeated lines are the same (batch, line_no), so they
-    count once in ``n_versions``. Two plans share the doc_id partitioning:
-    a top-1 window (partially limited before its shuffle) for the row itself
-    and a key-only count for the versions, which reads three narrow columns.
-    """
-    latest = top_per_group(
+    """Latest version of each article: the greatest received_at, then batch, then line_no."""
+    return top_per_group(
         articles.select(*ARTICLE_COLUMNS),
         ["doc_id"],
         [F.col("received_at").desc(), F.col("batch").desc(), F.col("line_no").desc()],
     )
-    versions = (
-        articles.select("doc_id", "batch", "line_no")
-        .groupBy("doc_id")
-        .agg(F.count_distinct("batch", "line_no").alias("n_versions"))
-    )
-    return latest.join(versions, "doc_id").select(*ARTICLE_COLUMNS, "n_versions")
+
+
+def with_version_counts(current: DataFrame, articles: DataFrame) -> DataFrame:
+    """``current`` with n_versions, the distinct lines each article was delivered in."""
+    versions = articles.groupBy("doc_id").agg(F.count_distinct("batch", "line_no").alias("n_versions"))
+    return current.join(versions, "doc_id").select(*ARTICLE_COLUMNS, "n_versions")
 
 
 def distinct_lines(articles: DataFrame, columns: list[str]) -> DataFrame:

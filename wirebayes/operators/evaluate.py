@@ -65,9 +65,15 @@ def accuracy_table(verdicts: DataFrame, group: list[str]) -> DataFrame:
     return counted.withColumn("accuracy", safe_ratio(F.col("n_true"), F.col("n_true") + F.col("n_false")))
 
 
-def accuracy(verdicts: DataFrame) -> DataFrame:
-    """Accuracy of each run with its verdict counts."""
-    return accuracy_table(verdicts, ["run_id"])
+def accuracy_by_run(submissions: DataFrame, counts: DataFrame) -> DataFrame:
+    """run_id, n_true, n_false, n_skipped, accuracy of every run in ``submissions``.
+
+    ``counts`` has run_id, verdict, n. Runs without a judged article have accuracy NULL.
+    """
+    n = {v: F.coalesce(F.sum(F.when(F.col("verdict") == v, F.col("n"))), F.lit(0)).cast("bigint") for v in "TFS"}
+    runs = submissions.select("run_id").distinct().join(counts, "run_id", "left")
+    totals = runs.groupBy("run_id").agg(n["T"].alias("n_true"), n["F"].alias("n_false"), n["S"].alias("n_skipped"))
+    return totals.withColumn("accuracy", safe_ratio(F.col("n_true"), F.col("n_true") + F.col("n_false")))
 
 
 def per_class_metrics(verdicts: DataFrame) -> DataFrame:
@@ -120,6 +126,21 @@ def verdicts_by_prediction(verdicts: DataFrame) -> DataFrame:
     return verdicts.groupBy("run_id", "prediction", "verdict").agg(F.count("*").alias("n"))
 
 
+def confusion_matrix(verdicts: DataFrame) -> DataFrame:
+    """run_id, prediction, gold_label, n_articles, n_single (articles with one gold code only).
+
+    A right prediction counts once, under the code it matches; any other counts under
+    each gold code of its article.
+    """
+    judged = verdicts.filter(F.size("gold_labels") > 0).withColumn("gold", F.array_distinct("gold_labels"))
+    under = F.when(F.col("verdict") == "T", F.array("prediction")).otherwise(F.col("gold"))
+    return (
+        judged.select("run_id", "prediction", F.explode(under).alias("gold_label"), (F.size("gold") == 1).alias("single"))
+        .groupBy("run_id", "prediction", "gold_label")
+        .agg(F.count("*").alias("n_articles"), F.count_if("single").alias("n_single"))
+    )
+
+
 def normalized_prediction(c) -> F.Column:
     """Prediction with spaces trimmed and ASCII letters lower-cased."""
     return ascii_lower(F.trim(c))

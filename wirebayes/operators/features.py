@@ -8,10 +8,11 @@ IDF is ln(N / df), natural log, unsmoothed; nothing is vector-normalised.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wirebayes.operators.common import safe_ratio, top_per_group, with_global_position
+from wirebayes.operators.common import top_per_group, with_global_position
 
 
 def document_lengths(token_sets: DataFrame) -> DataFrame:
@@ -59,15 +60,16 @@ def inverse_document_frequency(token_sets: DataFrame) -> DataFrame:
 def tfidf_weights(token_sets: DataFrame) -> DataFrame:
     """doc_id, term, tf, idf, tfidf: one row per document and distinct term.
 
-    The join on term is skew-prone (frequent terms); the IDF side has one row per
-    term, so adaptive execution can split a hot term's partition on the large
-    side and replicate the single IDF row.
+    The document frequency is counted from the term counts, which are computed once:
+    both sides of the join read the same table. The join on term is skew-prone (frequent
+    terms); the IDF side has one row per term, so adaptive execution can split a hot
+    term's partition on the large side and replicate the single IDF row.
     """
-    tf = term_frequency(token_sets)
-    idf = inverse_document_frequency(token_sets)
-    return tf.join(idf.select("term", "idf"), "term").select(
-        "doc_id", "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf")
-    )
+    counts = term_counts(token_sets, with_length=True).persist(StorageLevel.MEMORY_AND_DISK)
+    n_docs = token_sets.agg(F.count("*")).scalar()
+    idf = counts.groupBy("term").agg(F.count("*").alias("df")).select("term", F.log(n_docs / F.col("df")).alias("idf"))
+    tf = F.col("n") / F.col("len")
+    return counts.join(idf, "term").select("doc_id", "term", tf.alias("tf"), "idf", (tf * F.col("idf")).alias("tfidf"))
 
 
 def tf_idf(token_sets: DataFrame) -> DataFrame:
@@ -118,6 +120,3 @@ def unit_vectors(token_sets: DataFrame) -> DataFrame:
     norms = weights.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("norm"))
     return weights.join(norms, "doc_id").select("doc_id", "term", (F.col("tfidf") / F.col("norm")).alias("w"))
 
-
-def ratio(num: str, den: str):
-    return safe_ratio(F.col(num), F.col(den))

@@ -1,17 +1,16 @@
 """Incremental maintenance of the topic model's counts.
 
-State, as three tables:
-  articles  doc_id, split, received_at, batch, line_no, tokens  -- current version per doc_id
-  labels    doc_id, revision, labels                            -- current label set per doc_id
-  counts    label, term, n                                      -- n(t,c); NULL term rows hold N_c
+State, as three tables that only grow:
+  articles  doc_id, split, received_at, batch, line_no, tokens  -- every delivered version
+  labels    doc_id, revision, labels                            -- every revision
+  counts    label, term, n                                      -- changes of n(t,c); NULL term rows change N_c
 
 An update takes newly arrived article lines and label rows. Only the affected
-doc_ids are touched: their old contribution (from the state before the update)
-is retracted with negative counts, their new contribution (after merging the new
-rows) is added, and a group-by on (label, term) nets the two against the stored
-counts. Rows that net to zero disappear. Because the merged state depends only
-on which rows have arrived -- latest version, highest revision -- the result is
-the same for any arrival order and equals the counts computed from scratch.
+doc_ids are touched: their old contribution (from the rows before the update)
+is retracted with negative counts and their new contribution is added. The
+current counts are the sum of all changes. Because a document's contribution
+depends only on its latest version and highest revision, the result is the same
+for any arrival order and equals the counts computed from scratch.
 """
 
 from __future__ import annotations
@@ -92,33 +91,29 @@ def contributions(articles: DataFrame, labels: DataFrame, sign: int = 1) -> Data
     )
 
 
-def apply_update(
-    articles: DataFrame,
-    labels: DataFrame,
-    counts: DataFrame,
-    new_articles: DataFrame,
-    new_labels: DataFrame,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """New (articles, labels, counts) state after merging new state rows.
+def count_changes(
+    articles: DataFrame, labels: DataFrame, new_articles: DataFrame, new_labels: DataFrame
+) -> DataFrame:
+    """label, term, n: what new rows change in the counts (n may be negative).
 
-    ``new_articles`` / ``new_labels`` are already in state form
-    (``article_versions`` / ``label_versions``).
+    ``articles`` and ``labels`` hold all rows so far, ``new_articles`` and ``new_labels``
+    the new ones, all in state form. Only documents with a new row are looked at.
     """
     affected = new_articles.select("doc_id").unionByName(new_labels.select("doc_id")).distinct()
-    old_a = articles.join(affected, "doc_id", "left_semi")
-    old_l = labels.join(affected, "doc_id", "left_semi")
-    new_a = latest_articles(old_a.unionByName(new_articles))
-    new_l = latest_labels(old_l.unionByName(new_labels))
-    delta = contributions(new_a, new_l).unionByName(contributions(old_a, old_l, -1))
-    merged_counts = (
-        counts.unionByName(delta)
+    old_articles = articles.join(affected, "doc_id", "left_semi")
+    old_labels = labels.join(affected, "doc_id", "left_semi")
+    return (
+        contributions(latest_articles(old_articles.unionByName(new_articles)), latest_labels(old_labels.unionByName(new_labels)))
+        .unionByName(contributions(latest_articles(old_articles), latest_labels(old_labels), -1))
         .groupBy("label", "term")
         .agg(F.sum("n").cast("bigint").alias("n"))
         .filter(F.col("n") != 0)
     )
-    merged_articles = articles.join(affected, "doc_id", "left_anti").unionByName(new_a)
-    merged_labels = labels.join(affected, "doc_id", "left_anti").unionByName(new_l)
-    return merged_articles, merged_labels, merged_counts
+
+
+def net_counts(changes: DataFrame) -> DataFrame:
+    """label, term, n: the sum of all changes; counts that are back at zero disappear."""
+    return changes.groupBy("label", "term").agg(F.sum("n").cast("bigint").alias("n")).filter(F.col("n") != 0)
 
 
 def class_stats_from_counts(counts: DataFrame) -> DataFrame:

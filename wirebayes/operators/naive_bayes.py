@@ -18,11 +18,11 @@ document needs only the terms the class has seen:
 
 ``fit`` runs one aggregation over the exploded examples: every example emits its
 tokens plus one NULL marker, so a single group-by on (label, term) yields both
-n(t,c) and N_c. The class-level summary (one row per class, a bounded number)
-is brought to the driver and becomes literal constants of the scoring plan;
-the term counts stay a distributed table. Scoring joins each test document's
-distinct terms to the term counts and sums per document with one conditional
-sum per class, so every document keeps one row until the scores are exploded.
+n(t,c) and N_c. The class-level summary (one row per class) is brought to the
+driver and becomes one constant of the scoring plan, whatever the number of
+classes; the term counts stay a distributed table. Scoring joins each test
+document's distinct terms to the term counts and sums per document and class;
+Spark picks the join.
 
 Several models can be trained and applied at once by giving a key column
 (``by``): cross-validation folds, smoothing strengths or stop-list variants.
@@ -30,6 +30,7 @@ Several models can be trained and applied at once by giving a key column
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass, field
 
@@ -37,13 +38,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wirebayes.session import broadcast_if_small
+from wirebayes.operators.common import top_per_group
 
-# Upper bound on (models x classes) held on the driver as literal constants.
-MAX_CLASSES = 10_000
-# Largest model (term-count rows) hinted for a broadcast join; larger models
-# are joined by shuffling on the term.
-BROADCAST_MODEL_ROWS = 2_000_000
 # Rounding applied to scores only when choosing the best class, so that scores
 # equal up to floating-point summation order fall to the label order.
 TIE_DECIMALS = 6
@@ -66,8 +62,15 @@ class ModelSummary:
     def log_prior(self, c: ClassSummary) -> float:
         return math.log(c.n_docs / self.n_examples)
 
-    def log_unseen(self, c: ClassSummary) -> float:
-        return math.log(self.alpha) - math.log(c.n_tokens + self.alpha * self.vocab_size)
+    def log_unseen(self, c: ClassSummary, alpha: float | None = None) -> float:
+        a = self.alpha if alpha is None else alpha
+        if self.vocab_size == 0:
+            return 0.0
+        return math.log(a) - math.log(c.n_tokens + a * self.vocab_size)
+
+
+class EmptyModelError(ValueError):
+    """There is nothing to train on: no example, or no term in any example."""
 
 
 @dataclass
@@ -77,15 +80,6 @@ class NaiveBayesModel:
     term_counts: DataFrame  # [by], label, term, n  (n > 0)
     summaries: dict  # model key (None without ``by``) -> ModelSummary
     by: str | None
-    n_count_rows: int
-
-    @property
-    def labels(self) -> list[str]:
-        return sorted({c.label for s in self.summaries.values() for c in s.classes})
-
-    def class_stats(self) -> list[tuple]:
-        """(key, label, n_docs, n_tokens) rows of the summary."""
-        return [(k, c.label, c.n_docs, c.n_tokens) for k, s in self.summaries.items() for c in s.classes]
 
 
 def training_examples(docs: DataFrame, label_sets: DataFrame, by: str | None = None) -> DataFrame:
@@ -101,27 +95,32 @@ def training_examples(docs: DataFrame, label_sets: DataFrame, by: str | None = N
 
 def _check(condition: bool, message: str) -> None:
     if not condition:
-        raise ValueError(message)
-
+        raise EmptyModelError(message)
 
-def fit(examples: DataFrame, alpha: float | dict = 1.0, by: str | None = None) -> NaiveBayesModel:
-    """Train from examples with columns [by], label, tokens.
 
-    ``alpha`` is one smoothing strength or a dict from model key to strength.
-    Raises ValueError when a model has no examples or an empty vocabulary.
-    """
+def example_counts(examples: DataFrame, by: str | None = None) -> DataFrame:
+    """[by], label, term, n of examples with columns [by], label, tokens; NULL-term rows hold N_c."""
     keys = [by] if by else []
     marker = F.lit(None).cast("string")
-    counts = (
+    return (
         examples.select(*keys, "label", F.explode(F.concat("tokens", F.array(marker))).alias("term"))
         .groupBy(*keys, "label", "term")
         .agg(F.count("*").alias("n"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return fit_from_counts(counts, alpha, by)
 
 
-def fit_from_counts(counts: DataFrame, alpha: float | dict = 1.0, by: str | None = None) -> NaiveBayesModel:
+def fit(examples: DataFrame, alpha: float = 1.0, by: str | None = None, need_terms: bool = True) -> NaiveBayesModel:
+    """Train from examples with columns [by], label, tokens, smoothed by ``alpha``.
+
+    Raises EmptyModelError when there are no examples or, unless ``need_terms`` is false,
+    a model has an empty vocabulary. A model without terms predicts its largest prior.
+    """
+    return fit_from_counts(example_counts(examples, by).persist(StorageLevel.MEMORY_AND_DISK), alpha, by, need_terms)
+
+
+def fit_from_counts(
+    counts: DataFrame, alpha: float = 1.0, by: str | None = None, need_terms: bool = True
+) -> NaiveBayesModel:
     """A model from a counts table: [by], label, term, n, with NULL-term rows holding N_c."""
     keys = [by] if by else []
     per_class = (
@@ -131,60 +130,36 @@ def fit_from_counts(counts: DataFrame, alpha: float | dict = 1.0, by: str | None
             F.coalesce(F.sum(F.when(F.col("term").isNotNull(), F.col("n"))), F.lit(0)).alias("n_tokens"),
         )
         .filter(F.col("n_docs") > 0)
-        .limit(MAX_CLASSES + 1)
         .collect()
     )
-    _check(len(per_class) <= MAX_CLASSES, f"more than {MAX_CLASSES} classes")
     term_counts = counts.filter(F.col("term").isNotNull())
-    per_model = term_counts.groupBy(*keys).agg(F.count_distinct("term").alias("v"), F.count("*").alias("rows")).collect()
+    per_model = term_counts.groupBy(*keys).agg(F.count_distinct("term").alias("v")).collect()
     vocab = {(r[by] if by else None): r["v"] for r in per_model}
-    n_rows = sum(r["rows"] for r in per_model)
 
     summaries: dict = {}
     for r in per_class:
         key = r[by] if by else None
-        a = alpha.get(key, 1.0) if isinstance(alpha, dict) else alpha
-        s = summaries.setdefault(key, ModelSummary(0, vocab.get(key, 0), float(a)))
+        s = summaries.setdefault(key, ModelSummary(0, vocab.get(key, 0), float(alpha)))
         s.classes.append(ClassSummary(r["label"], int(r["n_docs"]), int(r["n_tokens"])))
         s.n_examples += int(r["n_docs"])
     _check(len(summaries) > 0, "empty training set: no example has a label")
     for key, s in summaries.items():
         _check(s.n_examples > 0, f"empty training set for model {key!r}")
-        _check(s.vocab_size > 0, f"empty vocabulary for model {key!r}")
+        _check(s.vocab_size > 0 or not need_terms, f"empty vocabulary for model {key!r}")
         s.classes.sort(key=lambda c: c.label)
-    return NaiveBayesModel(term_counts, summaries, by, n_rows)
-
-
-def _per_model(model: NaiveBayesModel, value) -> Column:
-    """A literal per model key: ``value(summary)`` looked up by the row's model key."""
-    if model.by is None:
-        return value(model.summaries[None])
-    pairs = []
-    for k, s in model.summaries.items():
-        pairs += [F.lit(k), value(s)]
-    return F.element_at(F.create_map(*pairs), F.col(model.by))
-
-
-def _class_constants(model: NaiveBayesModel) -> Column:
-    """Array of struct(label, log_prior, log_unseen) for the row's model."""
-
-    def classes(s: ModelSummary) -> Column:
-        return F.array(
-            *[
-                F.struct(
-                    F.lit(c.label).alias("label"),
-                    F.lit(s.log_prior(c)).alias("log_prior"),
-                    F.lit(s.log_unseen(c)).alias("log_unseen"),
-                )
-                for c in s.classes
-            ]
-        )
+    return NaiveBayesModel(term_counts, summaries, by)
 
-    return _per_model(model, classes)
 
+def _constant(model: NaiveBayesModel, value, schema: str) -> Column:
+    """``value(summary)`` of the row's model, as a constant of type ``schema``.
 
-def _sum_col(label: str) -> str:
-    return "__s_" + "".join(ch if ch.isalnum() else f"_{ord(ch):x}_" for ch in label)
+    The values travel as one JSON string that Spark parses once, so the plan does not
+    grow with the number of classes.
+    """
+    if model.by is None:
+        return F.from_json(F.lit(json.dumps(value(model.summaries[None]))), schema)
+    pairs = {str(k): value(s) for k, s in model.summaries.items()}
+    return F.element_at(F.from_json(F.lit(json.dumps(pairs)), f"map<string, {schema}>"), F.col(model.by).cast("string"))
 
 
 def doc_terms(docs: DataFrame, by: str | None = None) -> DataFrame:
@@ -201,34 +176,44 @@ def doc_terms(docs: DataFrame, by: str | None = None) -> DataFrame:
     )
 
 
-def score_arrays(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
+def score_arrays(model: NaiveBayesModel, docs: DataFrame, alphas: list[float] | None = None) -> DataFrame:
     """[by], doc_id, scores: array<struct<label, score>> sorted by label.
 
-    ``docs`` has doc_id, tokens (and the model key column when the model has one).
+    ``docs`` has doc_id, tokens (and the model key column when the model has one). With
+    ``alphas``, the same counts are scored under each of these smoothing strengths, giving
+    one row per document and ``alpha``; the terms are joined once for all of them.
     """
     keys = [model.by] if model.by else []
-    terms = doc_terms(docs, model.by)
-    counts = broadcast_if_small(model.term_counts, model.n_count_rows, BROADCAST_MODEL_ROWS)
-    alpha = _per_model(model, lambda s: F.lit(s.alpha))
-    joined = terms.join(counts.withColumnRenamed("n", "__n"), [*keys, "term"], "left")
-    contribution = F.col("m") * (F.log(F.col("__n") + alpha) - F.log(alpha))
-    sums = [
-        F.sum(F.when(F.col("label") == F.lit(lbl), contribution)).alias(_sum_col(lbl)) for lbl in model.labels
-    ]
-    per_doc = joined.groupBy(*keys, "doc_id", "len").agg(*sums)
-    sparse = F.create_map(*[x for lbl in model.labels for x in (F.lit(lbl), F.col(_sum_col(lbl)))])
-    scores = F.transform(
-        _class_constants(model),
-        lambda c: F.struct(
-            c["label"].alias("label"),
-            (
-                c["log_prior"]
-                + F.col("len") * c["log_unseen"]
-                + F.coalesce(F.element_at(sparse, c["label"]), F.lit(0.0))
-            ).alias("score"),
-        ),
+    strengths = alphas or [next(iter(model.summaries.values())).alpha]
+    joined = doc_terms(docs, model.by).join(model.term_counts.withColumnRenamed("n", "__n"), [*keys, "term"], "left")
+    sums = [F.sum(F.col("m") * (F.log(F.col("__n") + a) - F.log(F.lit(a)))) for a in strengths]
+    per_class = joined.groupBy(*keys, "doc_id", "len", "label").agg(F.array(*sums).alias("sums"))
+    seen = F.map_from_entries(F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", "sums"))))
+    per_doc = per_class.groupBy(*keys, "doc_id", "len").agg(seen.alias("seen"))
+    constants = _constant(
+        model,
+        lambda s: [{"label": c.label, "log_prior": s.log_prior(c), "log_unseen": [s.log_unseen(c, a) for a in strengths]}
+                   for c in s.classes],
+        "array<struct<label: string, log_prior: double, log_unseen: array<double>>>",
     )
-    return per_doc.select(*keys, "doc_id", scores.alias("scores"))
+
+    def scores(i: int) -> Column:
+        return F.transform(
+            constants,
+            lambda c: F.struct(
+                c["label"].alias("label"),
+                (
+                    c["log_prior"]
+                    + F.col("len") * c["log_unseen"][i]
+                    + F.coalesce(F.element_at("seen", c["label"])[i], F.lit(0.0))
+                ).alias("score"),
+            ),
+        )
+
+    if alphas is None:
+        return per_doc.select(*keys, "doc_id", scores(0).alias("scores"))
+    each = F.array(*[F.struct(F.lit(float(a)).alias("alpha"), scores(i).alias("scores")) for i, a in enumerate(alphas)])
+    return per_doc.select(*keys, "doc_id", F.inline(each)).select("alpha", *keys, "doc_id", "scores")
 
 
 def ranked(scores: Column) -> Column:
@@ -248,12 +233,13 @@ def score_documents(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     return score_arrays(model, docs).select(*keys, "doc_id", F.inline("scores"))
 
 
-def predict(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
-    """[by], doc_id, prediction, score: best class (ties to the smallest label)."""
-    keys = [model.by] if model.by else []
+def predict(model: NaiveBayesModel, docs: DataFrame, alphas: list[float] | None = None) -> DataFrame:
+    """[alpha], [by], doc_id, prediction, score: best class (ties to the smallest label)."""
+    scored = score_arrays(model, docs, alphas)
     best = ranked(F.col("scores"))[0]
-    return score_arrays(model, docs).select(
-        *keys, "doc_id", best["label"].alias("prediction"), best["score"].alias("score")
+    return scored.withColumn("__best", best).select(
+        *[c for c in scored.columns if c != "scores"],
+        F.col("__best.label").alias("prediction"), F.col("__best.score").alias("score"),
     )
 
 
@@ -288,33 +274,14 @@ def class_posteriors(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     )
 
 
-def class_priors(model: NaiveBayesModel, spark) -> DataFrame:
-    """label, prior = N_c / N (single model)."""
-    s = model.summaries[None]
-    rows = [(c.label, c.n_docs / s.n_examples) for c in s.classes]
-    return spark.createDataFrame(rows, "label string, prior double")
-
-
-def class_stats_frame(model: NaiveBayesModel, spark) -> DataFrame:
-    """label, n_docs, n_tokens (single model)."""
-    s = model.summaries[None]
-    return spark.createDataFrame(
-        [(c.label, c.n_docs, c.n_tokens) for c in s.classes], "label string, n_docs bigint, n_tokens bigint"
-    )
-
-
 def term_likelihoods(model: NaiveBayesModel) -> DataFrame:
     """Dense table: every class x every vocabulary term with prob and prior (single model)."""
     s = model.summaries[None]
-    classes = F.array(
-        *[
-            F.struct(
-                F.lit(c.label).alias("label"),
-                F.lit(float(c.n_tokens + s.alpha * s.vocab_size)).alias("den"),
-                F.lit(c.n_docs / s.n_examples).alias("prior"),
-            )
-            for c in s.classes
-        ]
+    classes = _constant(
+        model,
+        lambda s: [{"label": c.label, "den": float(c.n_tokens + s.alpha * s.vocab_size), "prior": c.n_docs / s.n_examples}
+                   for c in s.classes],
+        "array<struct<label: string, den: double, prior: double>>",
     )
     vocab = model.term_counts.select("term").distinct()
     grid = vocab.select("term", F.inline(classes))
@@ -326,27 +293,29 @@ def term_likelihoods(model: NaiveBayesModel) -> DataFrame:
     )
 
 
-def log_likelihood(model: NaiveBayesModel, n: Column, label: Column) -> Column:
-    """ln((n + alpha) / (T_c + alpha V)) for a count column and a label column (single model)."""
-    s = model.summaries[None]
-    den = F.create_map(*[x for c in s.classes for x in (F.lit(c.label), F.lit(float(c.n_tokens + s.alpha * s.vocab_size)))])
-    return F.log(F.coalesce(n, F.lit(0)) + F.lit(s.alpha)) - F.log(F.element_at(den, label))
-
-
 def explain_prediction(model: NaiveBayesModel, docs: DataFrame, k: int = 5) -> DataFrame:
-    """Top-k terms of each document pushing its prediction over the runner-up."""
-    from wirebayes.operators.common import top_per_group
+    """Top-k terms of each document pushing its prediction over the runner-up.
 
+    The counts of all classes come with the term in one join, as a map by class.
+    """
     margin = prediction_margin(model, docs).filter(F.col("runner_up").isNotNull())
-    terms = doc_terms(docs).filter(F.col("term").isNotNull()).join(margin, "doc_id")
-    counts = broadcast_if_small(model.term_counts, model.n_count_rows, BROADCAST_MODEL_ROWS)
-    n1 = counts.select(F.col("label").alias("prediction"), "term", F.col("n").alias("n1"))
-    n2 = counts.select(F.col("label").alias("runner_up"), "term", F.col("n").alias("n2"))
-    both = terms.join(n1, ["prediction", "term"], "left").join(n2, ["runner_up", "term"], "left")
-    contribution = F.col("m") * (
-        log_likelihood(model, F.col("n1"), F.col("prediction")) - log_likelihood(model, F.col("n2"), F.col("runner_up"))
+    by_term = model.term_counts.groupBy("term").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("counts")
     )
-    scored = both.select("doc_id", "term", F.col("m").alias("occurrences"), contribution.alias("contribution"))
+    terms = (
+        doc_terms(docs).filter(F.col("term").isNotNull()).join(margin, "doc_id").join(by_term, "term", "left")
+    )
+    alpha = model.summaries[None].alpha
+    sizes = _constant(
+        model, lambda s: {c.label: float(c.n_tokens + s.alpha * s.vocab_size) for c in s.classes}, "map<string, double>"
+    )
+
+    def log_likelihood(label: str) -> Column:
+        n = F.coalesce(F.element_at("counts", F.col(label)), F.lit(0))
+        return F.log(n + F.lit(alpha)) - F.log(F.element_at(sizes, F.col(label)))
+
+    contribution = F.col("m") * (log_likelihood("prediction") - log_likelihood("runner_up"))
+    scored = terms.select("doc_id", "term", F.col("m").alias("occurrences"), contribution.alias("contribution"))
     return top_per_group(
         scored, ["doc_id"], [F.col("contribution").desc(), F.col("term").asc()], k, rank_col="rank"
     ).select("doc_id", "term", "occurrences", "contribution", "rank")

@@ -8,15 +8,26 @@ from pyspark.sql import functions as F
 
 from wirebayes.operators import articles as art
 from wirebayes.plans.corpus import TopicCorpus
+from wirebayes.session import save_table, scratch_path
 
 
 def ingest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current-articles table: latest version of each doc_id with n_versions."""
-    return TopicCorpus(spark, data_dir).current
+    """Write the current-articles table and return it: latest version of each doc_id with n_versions."""
+    corpus = TopicCorpus(spark, data_dir)
+    return save_table(art.with_version_counts(corpus.current, corpus.articles), "current_articles")
+
 
+def quarantine_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split delivered lines: rejected ones into a quarantine table, the others into current articles.
 
-def quarantine_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return art.quarantine_articles(TopicCorpus(spark, data_dir).articles)
+    Both tables are written under ``out_dir``. Returns the quarantine table, with every
+    reason of each rejected line.
+    """
+    articles = TopicCorpus(spark, data_dir).articles
+    out_dir = out_dir or scratch_path(spark, "delivery")
+    art.quarantine_articles(articles).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    art.current_articles(art.valid_articles(articles)).write.mode("errorifexists").parquet(f"{out_dir}/current_articles")
+    return spark.read.parquet(f"{out_dir}/quarantine")
 
 
 def batch_line_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,29 +38,6 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return art.late_arrival_report(TopicCorpus(spark, data_dir).articles)
 
 
-def write_ingested_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Write the quarantine table and the current-articles table built from valid lines.
-
-    Returns the paths written. Rejected lines go to ``quarantine`` with every
-    reason; the remaining lines are reduced to their latest version per doc_id
-    in ``current_articles``.
-    """
-    corpus = TopicCorpus(spark, data_dir)
-    paths = {"quarantine": f"{out_dir}/quarantine", "current_articles": f"{out_dir}/current_articles"}
-    art.quarantine_articles(corpus.articles).write.mode("errorifexists").parquet(paths["quarantine"])
-    art.current_articles(art.valid_articles(corpus.articles)).write.mode("errorifexists").parquet(
-        paths["current_articles"]
-    )
-    return paths
-
-
-def write_current_articles(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """Write the current-articles table (all lines, NULL text and feed kept) under ``out_dir``."""
-    path = f"{out_dir}/current_articles"
-    TopicCorpus(spark, data_dir).current.write.mode("errorifexists").parquet(path)
-    return path
-
-
 def article_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current article texts in (batch, line_no) order, NULL as empty: the line-file layout."""
     return TopicCorpus(spark, data_dir).current.select(

@@ -50,7 +50,7 @@ class TopicCorpus:
     # -- shared views ------------------------------------------------------
     @cached_property
     def current(self) -> DataFrame:
-        """Current articles: latest version per doc_id with n_versions."""
+        """Current articles: latest version per doc_id."""
         return current_articles(self.articles)
 
     @cached_property

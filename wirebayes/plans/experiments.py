@@ -1,9 +1,8 @@
 """Model experiments: cross-validation, smoothing strengths and stop-list variants.
 
-Every experiment trains all of its models in one pass: each example is tagged
-with the key of every model it belongs to (a fold, a smoothing strength or a
-stop-list variant), one grouped aggregation counts all models at once, and the
-scoring join matches documents to the model of their own key. Each public
+Examples are counted in one pass for all models of an experiment: by fold for
+cross-validation, once for all smoothing strengths, by variant for stop lists.
+The scoring join matches documents to the model of their own key. Each public
 function takes (spark, data_dir).
 """
 
@@ -11,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,28 +20,41 @@ from wirebayes.operators.common import safe_ratio
 from wirebayes.operators.evaluate import accuracy_table, verdict
 from wirebayes.plans.corpus import MIN_TEST_TOKEN_LEN, TopicCorpus
 from wirebayes.plans.text_stats import zipf_stop_words
+from wirebayes.plans.topic_model import fit_topic_model
 
 FOLDS = 5
 DEFAULT_ALPHAS = (0.1, 0.5, 1.0, 2.0)
 
 
-def cross_validated_accuracy(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
-    """Per fold: held-out articles, correct predictions and accuracy."""
-    corpus = TopicCorpus(spark, data_dir)
+def cross_validation(corpus: TopicCorpus, folds: int = FOLDS) -> tuple[DataFrame, nb.NaiveBayesModel]:
+    """Labelled training articles with their fold, and a model per fold that has not seen it.
+
+    Examples are counted once, by their own fold. A fold's model is the sum over all folds
+    less that fold.
+    """
     stops = corpus.stop_terms(None)
     labelled = (
         corpus.docs("train")
         .join(corpus.labels, "doc_id")
         .filter(F.size("labels") > 0)
-        .select("doc_id", "labels", (F.col("doc_id") % folds).cast("int").alias("own_fold"), remove_terms(tokens("text"), stops).alias("tokens"))
+        .select("doc_id", "labels", (F.col("doc_id") % folds).cast("int").alias("fold"), remove_terms(tokens("text"), stops).alias("tokens"))
+    )
+    examples = labelled.select("fold", F.explode("labels").alias("label"), "tokens")
+    own = nb.example_counts(examples, by="fold").groupBy("label", "term").agg(
+        F.map_from_entries(F.collect_list(F.struct("fold", "n"))).alias("own"), F.sum("n").alias("total")
     )
-    # An article of fold g trains every model except model g.
-    others = F.filter(F.array(*[F.lit(f) for f in range(folds)]), lambda f: f != F.col("own_fold"))
-    examples = labelled.select(F.explode(others).alias("fold"), "labels", "tokens").select(
-        "fold", F.explode("labels").alias("label"), "tokens"
+    each_fold = F.explode(F.array(*[F.lit(f) for f in range(folds)])).alias("fold")
+    others = own.select("label", "term", "own", "total", each_fold).select(
+        "fold", "label", "term", (F.col("total") - F.coalesce(F.element_at("own", F.col("fold")), F.lit(0))).alias("n")
     )
-    model = nb.fit(examples, by="fold")
-    held_out = labelled.select(F.col("own_fold").alias("fold"), "doc_id", drop_short("tokens", MIN_TEST_TOKEN_LEN).alias("tokens"))
+    counts = others.filter("n > 0").persist(StorageLevel.MEMORY_AND_DISK)
+    return labelled, nb.fit_from_counts(counts, by="fold")
+
+
+def cross_validated_accuracy(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
+    """Per fold: held-out articles, correct predictions and accuracy."""
+    labelled, model = cross_validation(TopicCorpus(spark, data_dir), folds)
+    held_out = labelled.select("fold", "doc_id", drop_short("tokens", MIN_TEST_TOKEN_LEN).alias("tokens"))
     predicted = nb.predict(model, held_out).join(labelled.select("doc_id", "labels"), "doc_id")
     correct = F.coalesce(F.array_contains("labels", F.col("prediction")), F.lit(False))
     return predicted.groupBy("fold").agg(
@@ -49,6 +62,23 @@ def cross_validated_accuracy(spark: SparkSession, data_dir: str, folds: int = FO
     ).select("fold", "n_articles", "n_correct", safe_ratio(F.col("n_correct"), F.col("n_articles")).alias("accuracy"))
 
 
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training articles whose labels lack the topic preferred by a model that never saw them.
+
+    gap is how far that topic's log score lies above the best of the article's own labels.
+    """
+    labelled, model = cross_validation(TopicCorpus(spark, data_dir))
+    held_out = labelled.select("fold", "doc_id", drop_short("tokens", MIN_TEST_TOKEN_LEN).alias("tokens"))
+    scored = nb.score_arrays(model, held_out).join(labelled.select("doc_id", "labels"), "doc_id")
+    own = F.array_max(F.transform(F.filter("scores", lambda s: F.array_contains("labels", s["label"])), lambda s: s["score"]))
+    return (
+        scored.withColumn("best", nb.ranked(F.col("scores"))[0])
+        .filter(~F.array_contains("labels", F.col("best.label")))
+        .select("doc_id", "labels", F.col("best.label").alias("prediction"),
+                F.greatest(F.col("best.score") - own, own - own).alias("gap"))
+    )
+
+
 def _judged(predicted: DataFrame, corpus: TopicCorpus, key: str) -> DataFrame:
     """Accuracy per model key of predictions for current test articles against current labels.
 
@@ -61,16 +91,10 @@ def _judged(predicted: DataFrame, corpus: TopicCorpus, key: str) -> DataFrame:
 
 
 def smoothing_sweep(spark: SparkSession, data_dir: str, alphas: Sequence[float] = DEFAULT_ALPHAS) -> DataFrame:
-    """Held-out accuracy of the topic model for each smoothing strength."""
+    """Held-out accuracy of the topic model for each smoothing strength; the counts are the same for all."""
     corpus = TopicCorpus(spark, data_dir)
-    keys = F.array(*[F.lit(float(a)) for a in alphas])
-    train = corpus.train_tokens()
-    examples = nb.training_examples(train, corpus.labels).select(F.explode(keys).alias("alpha"), "label", "tokens")
-    model = nb.fit(examples, alpha={float(a): float(a) for a in alphas}, by="alpha")
-    test = corpus.test_tokens().select(F.explode(keys).alias("alpha"), "doc_id", "tokens")
-    return _judged(nb.predict(model, test), corpus, "alpha").select(
-        "alpha", "n_true", "n_false", "n_skipped", "accuracy"
-    )
+    predicted = nb.predict(fit_topic_model(corpus), corpus.test_tokens(), [float(a) for a in alphas])
+    return _judged(predicted, corpus, "alpha").select("alpha", "n_true", "n_false", "n_skipped", "accuracy")
 
 
 def stop_list_variants(corpus: TopicCorpus, zipf_terms: int = 20) -> dict[str, list[str]]:

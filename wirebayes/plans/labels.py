@@ -9,10 +9,26 @@ from pyspark.sql import functions as F
 from wirebayes.functions.time import utc_month
 from wirebayes.operators import labels as lab
 from wirebayes.plans.corpus import LABEL_SETS_CTE, TopicCorpus
+from wirebayes.session import save_table, scratch_path
+from wirebayes.sources.lines import write_lines
+from wirebayes.sources.tables import SCHEMAS
+from wirebayes.streaming.state import BatchTable
+
+
+def merge_label_revisions(revisions: DataFrame, table_path: str, delivery: int) -> DataFrame:
+    """Merge one delivery of label revisions into the label table at ``table_path`` and return it.
+
+    A higher revision replaces a lower one, whatever the order of deliveries. Merging a
+    delivery again changes nothing.
+    """
+    table = BatchTable(revisions.sparkSession, table_path, SCHEMAS["article_topics"])
+    table.append(lab.current_label_lines(revisions), delivery)
+    return lab.current_topic_labels(table.read())
 
 
 def current_topic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lab.current_topic_labels(TopicCorpus(spark, data_dir).article_topics)
+    """The label table after merging all revisions: current label line and topic set of each article."""
+    return merge_label_revisions(TopicCorpus(spark, data_dir).article_topics, scratch_path(spark, "labels"), 0)
 
 
 def select_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +43,15 @@ def explode_labels_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab.explode_labels_outer(TopicCorpus(spark, data_dir).labels)
 
 
-def write_label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """doc_id, label_text: topic codes of the current line (case kept) or 'empty list'."""
-    return lab.label_text(TopicCorpus(spark, data_dir).article_topics)
+def write_label_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the label file and return its rows: doc_id, label_text.
+
+    The file has one line per article in doc_id order: the topic codes of the current
+    line (case kept), or 'empty list'.
+    """
+    lines = save_table(lab.label_text(TopicCorpus(spark, data_dir).article_topics), "label_text")
+    write_lines(lines, "label_text", [F.col("doc_id")], path or scratch_path(spark, "label_lines"))
+    return lines
 
 
 def topic_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,15 @@ approximate summaries. Each public function takes (spark, data_dir)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wirebayes.functions.text import tokens as token_expr
 from wirebayes.functions.text import remove_terms
+from wirebayes.functions.time import utc_day
 from wirebayes.operators import features, stats
+from wirebayes.operators.common import top_per_group
 from wirebayes.operators import tokens as tok
 from wirebayes.plans.corpus import CORPUS_CTES, CURRENT_ARTICLES_CTE, TopicCorpus
 from wirebayes.sources.stop_words import read_stop_word_list as clean_stop_list
@@ -85,6 +88,41 @@ def word_frequencies(spark: SparkSession, data_dir: str, drop_stop_words: bool =
     return stats.ranked_terms(counts)
 
 
+def trending_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` terms of each week that gained most against all earlier weeks.
+
+    Weekly counts are small next to the text, so the running totals of each term are a
+    window over its own weeks.
+    """
+    corpus = TopicCorpus(spark, data_dir)
+    week = F.trunc(utc_day("published_at"), "week")
+    terms = corpus.tokens(stop_lists=None, extra_columns=["published_at"]).filter("published_at is not null")
+    counts = (
+        terms.select(week.alias("week"), F.explode("tokens").alias("term"))
+        .groupBy("week", "term").agg(F.count("*").alias("n"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    earlier = [Window.unboundedPreceding, -1]
+    weeks = terms.select(week.alias("week")).distinct().join(
+        counts.groupBy("week").agg(F.sum("n").alias("t")), "week", "left"
+    ).withColumn("t", F.coalesce("t", F.lit(0)))
+    # One row per week of the corpus.
+    in_order = Window.orderBy("week").rowsBetween(*earlier)
+    weeks = weeks.select("week", "t", F.sum("t").over(in_order).alias("t_before"))
+    v = counts.agg(F.count_distinct("term")).scalar()
+    before = F.coalesce(F.sum("n").over(Window.partitionBy("term").orderBy("week").rowsBetween(*earlier)), F.lit(0))
+    gain = F.col("n") * (
+        F.log((F.col("n") + 1) / (F.col("t") + v)) - F.log((F.col("n_before") + 1) / (F.col("t_before") + v))
+    )
+    gained = (
+        counts.withColumn("n_before", before).join(weeks.filter("t_before is not null"), "week")
+        .select("week", "term", "n", "n_before", gain.alias("gain"))
+    )
+    return top_per_group(
+        gained, ["week"], [F.round("gain", 9).desc(), F.col("term").asc()], k, rank_col="rank"
+    )
+
+
 def zipf_stop_words(spark: SparkSession, data_dir: str, top_k: int = 20, base=("english",)) -> DataFrame:
     """Most frequent terms missing from the base stop list: candidates to add to it."""
     corpus = TopicCorpus(spark, data_dir)

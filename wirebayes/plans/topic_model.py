@@ -6,13 +6,19 @@ Each public function takes (spark, data_dir) and returns a DataFrame.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wirebayes.functions.text import ascii_lower
 from wirebayes.operators import features
 from wirebayes.operators import naive_bayes as nb
 from wirebayes.operators.common import top_per_group
 from wirebayes.plans.corpus import CORPUS_CTES, TopicCorpus
+from wirebayes.session import save_table, scratch_path
+from wirebayes.sources.lines import read_numbered_lines as number_lines
+from wirebayes.sources.lines import write_lines
 
 
 def training_examples(corpus: TopicCorpus, stop_lists=None) -> DataFrame:
@@ -76,9 +82,27 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return nb.predict(fit_topic_model(corpus), corpus.test_tokens())
 
 
-def classify_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One predicted topic per current test article."""
-    return predict(spark, data_dir).select("doc_id", "prediction")
+def write_prediction_lines(corpus: TopicCorpus, predictions: DataFrame, path: str) -> None:
+    """Write the prediction file: one lower-case class per line, in (batch, line_no) order of the articles."""
+    placed = predictions.join(corpus.current.select("doc_id", "batch", "line_no"), "doc_id")
+    lines = placed.select("batch", "line_no", ascii_lower(F.col("prediction")).alias("line"))
+    write_lines(lines, "line", [F.col("batch"), F.col("line_no")], path)
+
+
+def classify_topics(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Predict one topic per current test article, write the prediction file and return the predictions."""
+    corpus = TopicCorpus(spark, data_dir)
+    model = fit_topic_model(corpus)
+    predictions = save_table(nb.predict(model, corpus.test_tokens()).select("doc_id", "prediction"), "predictions")
+    write_prediction_lines(corpus, predictions, path or scratch_path(spark, "prediction_lines"))
+    return predictions
+
+
+def write_predictions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The prediction file of a classification run, read back: line_no, prediction."""
+    path = path or scratch_path(spark, "prediction_lines")
+    classify_topics(spark, data_dir, path)
+    return number_lines(spark, path, strip=False).select("line_no", F.col("value").alias("prediction"))
 
 
 def class_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +141,7 @@ def discriminative_terms(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
     t_total = sum(c.n_tokens for c in s.classes)
     counts = model.term_counts
     totals = counts.groupBy("term").agg(F.sum("n").alias("n_all"))
-    t_c = F.create_map(*[x for c in s.classes for x in (F.lit(c.label), F.lit(c.n_tokens))])
-    tc = F.element_at(t_c, F.col("label"))
+    tc = F.element_at(F.from_json(F.lit(json.dumps({c.label: c.n_tokens for c in s.classes})), "map<string, bigint>"), F.col("label"))
     v, a = float(s.vocab_size), s.alpha
     weight = F.log((F.col("n") + a) / (tc + a * v)) - F.log(
         (F.col("n_all") - F.col("n") + a) / (F.lit(t_total) - tc + a * v)

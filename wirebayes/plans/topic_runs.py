@@ -4,30 +4,47 @@ session's checkpoint folder unless given."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from wirebayes.functions.time import utc_month
 from wirebayes.operators import model_updates as mu
 from wirebayes.operators import naive_bayes as nb
-from wirebayes.plans.corpus import TopicCorpus
+from wirebayes.operators.common import top_per_group
+from wirebayes.plans.corpus import MIN_TEST_TOKEN_LEN, TopicCorpus
 from wirebayes.plans.topic_model import fit_topic_model
 from wirebayes.session import scratch_path
-from wirebayes.streaming.state import AppendLog, VersionedTable
+from wirebayes.streaming.state import BatchTable
+
+FINISHED = StructType([StructField("batch", StringType())])
+PREDICTIONS = StructType(
+    [
+        StructField("doc_id", LongType()),
+        StructField("received_at", TimestampType()),
+        StructField("batch", StringType()),
+        StructField("line_no", LongType()),
+        StructField("prediction", StringType()),
+    ]
+)
+VERSION = ["received_at", "batch", "line_no"]
 
-DONE_SCHEMA = StructType([StructField("batch", StringType())])
-PREDICTION_SCHEMA = StructType([StructField("doc_id", LongType()), StructField("prediction", StringType())])
+
+def latest_predictions(predictions: DataFrame) -> DataFrame:
+    """The prediction of each article's latest version."""
+    return top_per_group(predictions, ["doc_id"], [F.col(c).desc() for c in VERSION])
 
 
 def save_model(model: nb.NaiveBayesModel, path: str) -> None:
     """Write the model as tables: term counts and the class summary."""
     spark = model.term_counts.sparkSession
-    model.term_counts.write.mode("overwrite").parquet(f"{path}/term_counts")
+    model.term_counts.write.parquet(f"{path}/term_counts")
     s = model.summaries[None]
     rows = [(c.label, c.n_docs, c.n_tokens, s.vocab_size, s.alpha) for c in s.classes]
     spark.createDataFrame(rows, "label string, n_docs bigint, n_tokens bigint, vocab_size bigint, alpha double") \
-        .write.mode("overwrite").parquet(f"{path}/classes")
+        .write.parquet(f"{path}/classes")
 
 
 def load_model(spark: SparkSession, path: str) -> nb.NaiveBayesModel:
@@ -38,58 +55,48 @@ def load_model(spark: SparkSession, path: str) -> nb.NaiveBayesModel:
     for r in sorted(classes, key=lambda r: r.label):
         summary.classes.append(nb.ClassSummary(r.label, int(r.n_docs), int(r.n_tokens)))
         summary.n_examples += int(r.n_docs)
-    counts = spark.read.parquet(f"{path}/term_counts")
-    return nb.NaiveBayesModel(counts, {None: summary}, None, counts.count())
+    return nb.NaiveBayesModel(spark.read.parquet(f"{path}/term_counts"), {None: summary}, None)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def saved_model(corpus: TopicCorpus, path: str) -> nb.NaiveBayesModel:
+    """The model saved under ``path``, trained and saved first if no complete one is there."""
+    models = BatchTable(corpus.spark, path, StructType([StructField("path", StringType())]))
+    if not models.batches():
+        folder = f"{path}/{uuid.uuid4().hex}"
+        save_model(fit_topic_model(corpus), folder)
+        models.append(corpus.spark.createDataFrame([(folder,)], models.schema), 0)
+    return load_model(corpus.spark, models.read().first().path)
 
 
 def run_resumable_classification(
-    spark: SparkSession, data_dir: str, state_dir: str, batches_per_step: int = 50, max_steps: int | None = None
+    spark: SparkSession, data_dir: str, state_dir: str, n_steps: int = 8, max_steps: int | None = None
 ) -> DataFrame:
-    """Classify current test articles delivery batch by delivery batch, resuming from ``state_dir``.
-
-    The trained model is saved once as tables and reused on restart. Each step
-    predicts the articles of up to ``batches_per_step`` unfinished delivery
-    batches, overwrites exactly those batches' prediction partitions (dynamic
-    partition overwrite, so a repeated step replaces rather than duplicates)
-    and only then records the batches as finished. A stop at any point loses at
-    most the current step. ``max_steps`` stops early (to simulate a stop).
+    """Classify current test articles in steps of whole delivery batches, resuming from ``state_dir``.
+
+    The model is trained once and reused on restart. A run prepares the tokens of the
+    articles in unfinished batches once, stored by step, and each step reads only its own
+    part. A step appends its predictions, then records its batches as finished, so a stop
+    loses at most the current step. A correction comes in a new batch; its prediction
+    replaces that of the earlier version. ``max_steps`` ends the run early.
     """
     corpus = TopicCorpus(spark, data_dir)
-    model_path = f"{state_dir}/model"
-    if not _exists(spark, f"{model_path}/classes/_SUCCESS"):
-        save_model(fit_topic_model(corpus), model_path)
-    model = load_model(spark, model_path)
-    done = AppendLog(spark, f"{state_dir}/finished_batches", DONE_SCHEMA)
-    finished = {r.batch for r in done.read().collect()}
-    test = corpus.docs("test").select("doc_id", "batch")
-    # Delivery file names: one per 5,000 lines, so a bounded list.
-    batches = sorted(r.batch for r in test.select("batch").distinct().collect())
-    todo = [b for b in batches if b not in finished]
-    steps = [todo[i:i + batches_per_step] for i in range(0, len(todo), batches_per_step)]
-    step_id = len(done.table.committed_versions())
-    for n, step in enumerate(steps):
-        if max_steps is not None and n >= max_steps:
-            break
-        docs = corpus.test_tokens().join(test.filter(F.col("batch").isin(step)), "doc_id")
-        predicted = nb.predict(model, docs.select("doc_id", "tokens")).join(test, "doc_id")
-        (
-            predicted.select("doc_id", "prediction", "batch")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(f"{state_dir}/predictions")
-        )
-        done.append(spark.createDataFrame([(b,) for b in step], DONE_SCHEMA), step_id)
-        step_id += 1
-    if not _exists(spark, f"{state_dir}/predictions"):
-        return spark.createDataFrame([], PREDICTION_SCHEMA)
-    return spark.read.parquet(f"{state_dir}/predictions").select("doc_id", "prediction")
+    model = saved_model(corpus, f"{state_dir}/model")
+    finished = BatchTable(spark, f"{state_dir}/finished", FINISHED)
+    predictions = BatchTable(spark, f"{state_dir}/predictions", PREDICTIONS)
+    step = F.pmod(F.xxhash64("batch"), F.lit(n_steps))
+    todo = corpus.tokens("test", None, MIN_TEST_TOKEN_LEN, VERSION).join(finished.read(), "batch", "left_anti")
+    prepared = scratch_path(spark, "resumable-tokens")
+    todo.withColumn("step", step).write.partitionBy("step").parquet(prepared)
+    schema = StructType([*todo.schema.fields, StructField("step", IntegerType())])
+    first = max([-1, *predictions.batches(), *finished.batches()]) + 1
+    for number in range(n_steps if max_steps is None else min(n_steps, max_steps)):
+        docs = spark.read.schema(schema).parquet(prepared).filter(F.col("step") == number)
+        if docs.isEmpty():
+            continue
+        predicted = nb.predict(model, docs.select("doc_id", "tokens")).join(docs.select("doc_id", *VERSION), "doc_id")
+        predictions.append(predicted, first + number)
+        finished.append(docs.select("batch").distinct(), first + number)
+    return latest_predictions(predictions.read()).select("doc_id", "prediction")
 
 
 def classify_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,30 +105,29 @@ def classify_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class ModelState:
-    """The three state tables of ``model_updates`` kept as versioned tables in a folder."""
+    """The three growing tables of ``model_updates`` in a folder."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
-        self.articles = VersionedTable(spark, f"{state_dir}/articles", mu.ARTICLE_STATE)
-        self.labels = VersionedTable(spark, f"{state_dir}/labels", mu.LABEL_STATE)
-        self.counts = VersionedTable(spark, f"{state_dir}/counts", mu.COUNT_STATE)
-
-    def apply(self, version: int, new_articles: DataFrame, new_labels: DataFrame) -> None:
-        """Merge state rows into the newest version below ``version`` and write ``version``.
-
-        The counts are written last: a version is complete when its counts exist.
-        """
-        a, la, c = mu.apply_update(
-            self.articles.read(version), self.labels.read(version), self.counts.read(version), new_articles, new_labels
+        self.articles = BatchTable(spark, f"{state_dir}/articles", mu.ARTICLE_STATE)
+        self.labels = BatchTable(spark, f"{state_dir}/labels", mu.LABEL_STATE)
+        self.changes = BatchTable(spark, f"{state_dir}/changes", mu.COUNT_STATE)
+
+    def apply(self, batch: int, new_articles: DataFrame, new_labels: DataFrame) -> None:
+        """Add the rows of update ``batch`` and what they change in the counts."""
+        self.articles.append(new_articles, batch)
+        self.labels.append(new_labels, batch)
+        self.changes.append(
+            mu.count_changes(self.articles.read(batch), self.labels.read(batch), new_articles, new_labels), batch
         )
-        self.articles.write(a, version)
-        self.labels.write(la, version)
-        self.counts.write(c, version)
+
+    def counts(self) -> DataFrame:
+        return mu.net_counts(self.changes.read())
 
     def term_counts(self) -> DataFrame:
-        return self.counts.read().filter(F.col("term").isNotNull())
+        return self.counts().filter(F.col("term").isNotNull())
 
     def class_stats(self) -> DataFrame:
-        return mu.class_stats_from_counts(self.counts.read())
+        return mu.class_stats_from_counts(self.counts())
 
 
 def replay_arrivals(spark: SparkSession, data_dir: str, state_dir: str, reverse: bool = False) -> ModelState:

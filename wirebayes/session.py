@@ -51,11 +51,3 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
-
-def broadcast_if_small(df: DataFrame, n_rows: int, max_rows: int = 2_000_000) -> DataFrame:
-    """Hint a broadcast only when the caller knows the exact row count and it is small.
-
-    Beyond the bound the plain DataFrame is returned and Spark picks a shuffled
-    join (or converts it at run time through adaptive execution).
-    """
-    return F.broadcast(df) if n_rows <= max_rows else df

@@ -19,13 +19,8 @@ from wirebayes.operators.common import with_global_position
 STRIP = "^[ \\t\\r]+|[ \\t\\r]+$"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """value: each line of the text file(s) at ``path`` with white space stripped."""
-    return spark.read.text(path).select(F.regexp_replace("value", STRIP, "").alias("value"))
-
-
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """line_no, value: every line of a text file with its zero-based position.
+def read_numbered_lines(spark: SparkSession, path: str, strip: bool = True) -> DataFrame:
+    """line_no, value: every line of a text file with its zero-based position, stripped unless told not to.
 
     The byte offset of a line is its split's start plus the length of the
     earlier lines of that split. Spark's text source exposes the split start
@@ -41,7 +36,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__row"),
-        F.regexp_replace("value", STRIP, "").alias("value"),
+        (F.regexp_replace("value", STRIP, "") if strip else F.col("value")).alias("value"),
     )
     numbered = with_global_position(
         keyed, [F.col("__file"), F.col("__block"), F.col("__row")], "line_no"

@@ -13,10 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A stop list larger than this is not a stop list; refusing it keeps the
-# driver-side term set (used as a hashed IN-list inside generated code) bounded.
-MAX_STOP_TERMS = 100_000
-
 
 def read_stop_word_list(stop_words: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
     """Distinct cleaned terms of the chosen lists (all lists when ``lists`` is None)."""
@@ -26,8 +22,5 @@ def read_stop_word_list(stop_words: DataFrame, lists: Sequence[str] | None = Non
 
 
 def stop_terms(stop_words: DataFrame, lists: Sequence[str] | None = None) -> list[str]:
-    """The cleaned stop terms as a sorted list, after checking the list is small."""
-    terms = read_stop_word_list(stop_words, lists).limit(MAX_STOP_TERMS + 1).collect()
-    if len(terms) > MAX_STOP_TERMS:
-        raise ValueError(f"stop list has more than {MAX_STOP_TERMS} terms")
-    return sorted(r.term for r in terms)
+    """The cleaned stop terms as a sorted list, for use as a hashed set inside generated code."""
+    return sorted(r.term for r in read_stop_word_list(stop_words, lists).collect())

@@ -1,196 +1,123 @@
 """Structured Streaming jobs over the corpus tables.
 
-Sources are the parquet tables read with ``readStream`` (one file source per
-table); every job keeps its progress in a checkpoint folder, so a stopped job
-resumes at the first unfinished micro-batch. Upserts go through
-``foreachBatch`` into versioned tables keyed by the micro-batch id, which makes
-a replayed micro-batch rewrite its own version instead of applying twice.
-Windowed counts de-duplicate lines under an event-time watermark and merge
-each micro-batch's counts into their table, so the table is complete as soon
-as the available input has been read.
-
-Every job function takes (spark, data_dir), runs the stream until the
-available input is processed (``availableNow``) and returns the resulting
-table as a DataFrame. The underlying ``run_*`` functions take explicit output
-and checkpoint folders for use as long-running services.
+A job reads a table with ``readStream``, whether it is one file or a folder of part files,
+and keeps its progress in a checkpoint folder, so a stopped job resumes at the first
+unfinished micro-batch. Each micro-batch only appends its own rows to the job's tables
+(``BatchTable``). Latest versions and repeated lines are settled by key when the tables are
+read, never by a watermark, so rows may come in any order and none is lost.
+
+Every job function takes (spark, data_dir), runs the stream until the available input is
+processed (``availableNow``) and returns the resulting table as a DataFrame. The ``run_*``
+functions take the state folder, for use as long-running services, and the number of files
+a micro-batch may take.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
-from wirebayes.functions.labels import select_label_set
 from wirebayes.functions.text import drop_short, remove_terms, tokens
 from wirebayes.functions.time import utc_day, utc_hour
 from wirebayes.operators import model_updates as mu
 from wirebayes.operators import naive_bayes as nb
-from wirebayes.operators.articles import ARTICLE_COLUMNS, LATE_AFTER_MICROS
+from wirebayes.operators.articles import LATE_AFTER_MICROS, current_articles, delay_micros, with_version_counts
 from wirebayes.operators.common import top_per_group
-from wirebayes.operators.evaluate import verdict
-from wirebayes.operators.labels import current_label_lines
+from wirebayes.operators.evaluate import accuracy_by_run, chosen_predictions, gold_labels, verdict
+from wirebayes.operators.labels import current_topic_labels
 from wirebayes.plans.corpus import MIN_TEST_TOKEN_LEN, TopicCorpus
-from wirebayes.plans.topic_model import fit_topic_model
-from wirebayes.plans.topic_runs import ModelState, load_model, save_model
+from wirebayes.plans.topic_runs import PREDICTIONS, VERSION, ModelState, latest_predictions, saved_model
 from wirebayes.session import scratch_path
-from wirebayes.sources.tables import SCHEMAS
-from wirebayes.streaming.state import AppendLog, VersionedTable
-
-CURRENT_SCHEMA = StructType(list(SCHEMAS["articles"].fields) + [StructField("n_versions", LongType())])
-LINE_KEYS = StructType(
-    [StructField("doc_id", LongType()), StructField("batch", StringType()), StructField("line_no", LongType())]
-)
-LABEL_TABLE = StructType(
-    list(SCHEMAS["article_topics"].fields)
-    + [StructField("labels", ArrayType(StringType()))]
-)
+from wirebayes.sources.tables import SCHEMAS, table_path
+from wirebayes.streaming.state import BatchTable
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``name`` of ``data_dir`` as a streaming source with its declared schema."""
+    """The table ``name`` of ``data_dir`` as a streaming source with its declared schema.
+
+    A folder is streamed file by file. A table that is a single file is found in its folder by name.
+    """
     schema = StructType([StructField(f.name, f.dataType, True) for f in SCHEMAS[name].fields])
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(data_dir)
-
-
-def _run(query_writer) -> None:
-    query = query_writer.trigger(availableNow=True).start()
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(path.toString())
+    return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
+
+
+def run_stream(rows: DataFrame, state_dir: str, each) -> None:
+    """Process what is available, calling ``each(batch, batch_id)`` per micro-batch; its errors end the run."""
+    query = (
+        rows.writeStream.foreachBatch(each)
+        .option("checkpointLocation", f"{state_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
 
-# -- current articles -------------------------------------------------------
 
+# -- current articles and labels ---------------------------------------------
 
-def upsert_articles(current: DataFrame, seen: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new current table, new line keys) after one micro-batch of article lines.
 
-    Only doc_ids of the batch are recomputed: their stored row and the new lines
-    compete for the latest version, and n_versions counts the distinct line keys
-    ever seen for the doc_id.
-    """
-    rows = batch.select(*ARTICLE_COLUMNS)
-    new_keys = rows.select("doc_id", "batch", "line_no").distinct().join(seen, ["doc_id", "batch", "line_no"], "left_anti")
-    affected = rows.select("doc_id").distinct()
-    candidates = current.join(affected, "doc_id", "left_semi").select(*ARTICLE_COLUMNS).unionByName(rows)
-    latest = top_per_group(
-        candidates, ["doc_id"], [F.col("received_at").desc(), F.col("batch").desc(), F.col("line_no").desc()]
-    )
-    versions = (
-        seen.join(affected, "doc_id", "left_semi").unionByName(new_keys)
-        .groupBy("doc_id").agg(F.count("*").alias("n_versions"))
+def run_table_stream(
+    spark: SparkSession, data_dir: str, name: str, state_dir: str, files_per_trigger: int | None = None
+) -> BatchTable:
+    """Append the distinct rows of each micro-batch of table ``name``."""
+    table = BatchTable(spark, f"{state_dir}/{name}", SCHEMAS[name])
+    run_stream(
+        read_stream(spark, data_dir, name, files_per_trigger), state_dir,
+        lambda batch, batch_id: table.append(batch.distinct(), batch_id),
     )
-    updated = latest.join(versions, "doc_id")
-    return current.join(affected, "doc_id", "left_anti").unionByName(updated), new_keys
-
-
-def run_ingest_stream(spark: SparkSession, data_dir: str, state_dir: str) -> VersionedTable:
-    table = VersionedTable(spark, f"{state_dir}/current_articles", CURRENT_SCHEMA)
-    keys = AppendLog(spark, f"{state_dir}/line_keys", LINE_KEYS)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        current, new_keys = upsert_articles(table.read(batch_id), keys.read(batch_id), batch)
-        keys.append(new_keys, batch_id)
-        table.write(current, batch_id)
-
-    _run(read_stream(spark, data_dir, "articles").writeStream.foreachBatch(each)
-         .option("checkpointLocation", f"{state_dir}/checkpoint"))
     return table
 
 
 def stream_ingest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_ingest_stream(spark, data_dir, scratch_path(spark, "stream_ingest")).read()
-
-
-# -- current labels ---------------------------------------------------------
-
-
-def upsert_labels(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Label table after one micro-batch: a higher revision replaces a lower one."""
-    rows = batch.select("doc_id", "label_line", "revision", "updated_at")
-    affected = rows.select("doc_id").distinct()
-    candidates = current.join(affected, "doc_id", "left_semi").select(*rows.columns).unionByName(rows)
-    latest = current_label_lines(candidates).select(
-        "doc_id", "label_line", "revision", "updated_at", select_label_set("label_line").alias("labels")
-    )
-    return current.join(affected, "doc_id", "left_anti").unionByName(latest)
-
-
-def run_label_stream(spark: SparkSession, data_dir: str, state_dir: str) -> VersionedTable:
-    table = VersionedTable(spark, f"{state_dir}/current_labels", LABEL_TABLE)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        table.write(upsert_labels(table.read(batch_id), batch), batch_id)
-
-    _run(read_stream(spark, data_dir, "article_topics").writeStream.foreachBatch(each)
-         .option("checkpointLocation", f"{state_dir}/checkpoint"))
-    return table
+    lines = run_table_stream(spark, data_dir, "articles", scratch_path(spark, "stream_ingest")).read()
+    return with_version_counts(current_articles(lines), lines)
 
 
 def stream_label_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = run_label_stream(spark, data_dir, scratch_path(spark, "stream_labels")).read()
-    return out.select("doc_id", "revision", "updated_at", "label_line", "labels")
+    return current_topic_labels(
+        run_table_stream(spark, data_dir, "article_topics", scratch_path(spark, "stream_labels")).read()
+    )
 
 
 # -- classification ---------------------------------------------------------
 
-PREDICTIONS = StructType(
-    [
-        StructField("doc_id", LongType()),
-        StructField("received_at", SCHEMAS["articles"]["received_at"].dataType),
-        StructField("batch", StringType()),
-        StructField("line_no", LongType()),
-        StructField("prediction", StringType()),
-    ]
-)
 
+def test_versions(rows: DataFrame, stop_terms: list[str]) -> DataFrame:
+    """doc_id, version columns and scoring tokens of the latest version of each test article in ``rows``."""
+    tests = rows.filter(F.col("split") == "test").select(
+        "doc_id", *VERSION, drop_short(remove_terms(tokens("text"), stop_terms), MIN_TEST_TOKEN_LEN).alias("tokens")
+    )
+    return top_per_group(tests, ["doc_id"], [F.col(c).desc() for c in VERSION])
 
-def upsert_predictions(model: nb.NaiveBayesModel, stored: DataFrame, batch: DataFrame, stop_terms) -> DataFrame:
-    """Prediction table after one micro-batch of test lines.
 
-    A line replaces the stored prediction of its doc_id only when it is a later
-    version (received_at, then batch, then line_no), so corrections win and
-    replays or older versions change nothing.
-    """
-    rows = batch.filter(F.col("split") == "test").select(
-        "doc_id", "received_at", "batch", "line_no",
-        drop_short(remove_terms(tokens("text"), stop_terms), MIN_TEST_TOKEN_LEN).alias("tokens"),
-    )
-    newest = top_per_group(rows, ["doc_id"], [F.col("received_at").desc(), F.col("batch").desc(), F.col("line_no").desc()])
-    scored = nb.predict(model, newest.select("doc_id", "tokens")).join(newest.drop("tokens"), "doc_id")
-    candidates = stored.join(newest.select("doc_id"), "doc_id", "left_semi").unionByName(
-        scored.select(*[f.name for f in PREDICTIONS.fields])
-    )
-    winners = top_per_group(
-        candidates, ["doc_id"], [F.col("received_at").desc(), F.col("batch").desc(), F.col("line_no").desc()]
-    )
-    return stored.join(newest.select("doc_id"), "doc_id", "left_anti").unionByName(winners)
+def predict_versions(model: nb.NaiveBayesModel, versions: DataFrame) -> DataFrame:
+    return nb.predict(model, versions.select("doc_id", "tokens")).join(versions.drop("tokens"), "doc_id")
 
 
-def run_classify_stream(spark: SparkSession, data_dir: str, state_dir: str) -> VersionedTable:
+def run_classify_stream(
+    spark: SparkSession, data_dir: str, state_dir: str, files_per_trigger: int | None = None
+) -> BatchTable:
+    """Predict arriving test articles with the model saved in ``state_dir``, trained there on the first run."""
     corpus = TopicCorpus(spark, data_dir)
-    model_path = f"{state_dir}/model"
-    save_model(fit_topic_model(corpus), model_path)
-    model = load_model(spark, model_path)
+    model = saved_model(corpus, f"{state_dir}/model")
     stops = corpus.stop_terms(None)
-    table = VersionedTable(spark, f"{state_dir}/predictions", PREDICTIONS)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        table.write(upsert_predictions(model, table.read(batch_id), batch, stops), batch_id)
-
-    _run(read_stream(spark, data_dir, "articles").writeStream.foreachBatch(each)
-         .option("checkpointLocation", f"{state_dir}/checkpoint"))
+    table = BatchTable(spark, f"{state_dir}/predictions", PREDICTIONS)
+    run_stream(
+        read_stream(spark, data_dir, "articles", files_per_trigger), state_dir,
+        lambda batch, batch_id: table.append(predict_versions(model, test_versions(batch, stops)), batch_id),
+    )
     return table
 
 
 def stream_classify_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_classify_stream(spark, data_dir, scratch_path(spark, "stream_classify")).read().select(
-        "doc_id", "prediction"
-    )
+    predictions = run_classify_stream(spark, data_dir, scratch_path(spark, "stream_classify")).read()
+    return latest_predictions(predictions).select("doc_id", "prediction")
 
 
 ARTICLE_STRUCT = StructType([StructField(f.name, f.dataType, True) for f in SCHEMAS["articles"].fields])
@@ -198,182 +125,190 @@ TOPIC_STRUCT = StructType([StructField(f.name, f.dataType, True) for f in SCHEMA
 
 
 def arrivals(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Article lines and label rows as one stream: kind ('a' or 'l') and the row as a struct."""
-    arts = read_stream(spark, data_dir, "articles", files_per_trigger).select(
-        F.lit("a").alias("kind"),
-        F.struct(*[f.name for f in ARTICLE_STRUCT.fields]).alias("article"),
-        F.lit(None).cast(TOPIC_STRUCT).alias("topic"),
+    """Article lines and label rows as one stream, each row a struct in its own column."""
+    articles = read_stream(spark, data_dir, "articles", files_per_trigger).select(
+        F.struct(*ARTICLE_STRUCT.names).alias("article"), F.lit(None).cast(TOPIC_STRUCT).alias("topic")
     )
-    labs = read_stream(spark, data_dir, "article_topics", files_per_trigger).select(
-        F.lit("l").alias("kind"),
-        F.lit(None).cast(ARTICLE_STRUCT).alias("article"),
-        F.struct(*[f.name for f in TOPIC_STRUCT.fields]).alias("topic"),
+    topics = read_stream(spark, data_dir, "article_topics", files_per_trigger).select(
+        F.lit(None).cast(ARTICLE_STRUCT).alias("article"), F.struct(*TOPIC_STRUCT.names).alias("topic")
     )
-    return arts.unionByName(labs)
+    return articles.unionByName(topics)
 
 
 def split_arrivals(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(article lines, label rows) of one micro-batch of ``arrivals``."""
-    return (
-        batch.filter(F.col("kind") == "a").select("article.*"),
-        batch.filter(F.col("kind") == "l").select("topic.*"),
-    )
+    return batch.filter("article is not null").select("article.*"), batch.filter("topic is not null").select("topic.*")
 
 
-REFRESHED = StructType(list(PREDICTIONS.fields) + [StructField("model_version", LongType())])
+REFRESHED = StructType([*PREDICTIONS.fields, StructField("model_version", LongType())])
+WAITING = StructType([*PREDICTIONS.fields[:-1], StructField("tokens", ArrayType(StringType()))])
 
 
 def run_classify_with_refresh(
     spark: SparkSession, data_dir: str, state_dir: str, refresh_every: int = 1, files_per_trigger: int | None = None
-) -> VersionedTable:
+) -> BatchTable:
     """Classify arriving test lines while the model follows arriving training data.
 
-    Article lines and label rows stream in together. Every micro-batch merges
-    them into the incremental model state (``ModelState``); every
-    ``refresh_every`` micro-batches the scoring model is rebuilt from that
-    state's counts, and the micro-batch's test lines are predicted with the
-    newest model. ``model_version`` records which state version scored a line.
+    Every micro-batch adds to the model's counts (``ModelState``); every ``refresh_every``
+    micro-batches the model is rebuilt from them. Test lines that come before anything can
+    be trained wait in a table and are predicted with the first model. ``model_version`` is
+    the micro-batch after which the model that scored a line was built.
     """
-    corpus = TopicCorpus(spark, data_dir)
-    stops = corpus.stop_terms(None)
+    stops = TopicCorpus(spark, data_dir).stop_terms(None)
     state = ModelState(spark, f"{state_dir}/model_state")
-    table = VersionedTable(spark, f"{state_dir}/predictions", REFRESHED)
-    model_holder: dict = {}
+    waiting = BatchTable(spark, f"{state_dir}/test_versions", WAITING)
+    table = BatchTable(spark, f"{state_dir}/predictions", REFRESHED)
+    current: dict = {}
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        a, t = split_arrivals(batch)
-        state.apply(batch_id, mu.article_versions(a, stops), mu.label_versions(t))
-        if "model" not in model_holder or batch_id % refresh_every == 0:
-            model_holder["model"] = model_from_state(state)
-            model_holder["version"] = batch_id
-        model = model_holder["model"]
-        if model is None:
-            return
-        out = upsert_predictions(model, table.read(batch_id).drop("model_version"), a, stops)
-        table.write(out.withColumn("model_version", F.lit(model_holder["version"]).cast("bigint")), batch_id)
-
-    _run(arrivals(spark, data_dir, files_per_trigger).writeStream.foreachBatch(each)
-         .option("checkpointLocation", f"{state_dir}/checkpoint"))
+        articles, topics = split_arrivals(batch)
+        state.apply(batch_id, mu.article_versions(articles, stops), mu.label_versions(topics))
+        waiting.append(test_versions(articles, stops), batch_id)
+        if not current or batch_id % refresh_every == 0:
+            try:
+                current.update(model=nb.fit_from_counts(state.counts()), version=batch_id)
+            except nb.EmptyModelError:
+                pass  # keep the last model; without one, test lines go on waiting
+        if current:
+            none_predicted = not any(b < batch_id for b in table.batches())
+            lines = waiting.read() if none_predicted else waiting.read().join(
+                articles.select(*VERSION).distinct(), VERSION, "left_semi"
+            )
+            latest = top_per_group(lines, ["doc_id"], [F.col(c).desc() for c in VERSION])
+            table.append(
+                predict_versions(current["model"], latest).withColumn("model_version", F.lit(current["version"])), batch_id
+            )
+
+    run_stream(arrivals(spark, data_dir, files_per_trigger), state_dir, each)
     return table
 
 
-def model_from_state(state: ModelState) -> nb.NaiveBayesModel | None:
-    """A scoring model from the incremental counts (None while nothing is trainable)."""
-    counts = state.counts.read()
-    try:
-        return nb.fit_from_counts(counts)
-    except ValueError:
-        return None
-
-
 def stream_classify_with_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     table = run_classify_with_refresh(spark, data_dir, scratch_path(spark, "stream_refresh"))
-    return table.read().select("doc_id", "prediction", "model_version")
+    return latest_predictions(table.read()).select("doc_id", "prediction", "model_version")
 
 
-# -- windowed counts ---------------------------------------------------------
+# -- counts by publication time ------------------------------------------------
 
 
-def _kept_lines(stream: DataFrame) -> DataFrame:
+def kept_lines(articles: DataFrame) -> DataFrame:
     """Lines published at a known time and received within 24 hours of it."""
-    delay = F.unix_micros("received_at") - F.unix_micros("published_at")
-    return stream.filter(F.col("published_at").isNotNull() & (delay <= LATE_AFTER_MICROS))
-
+    return articles.filter(F.col("published_at").isNotNull() & (delay_micros() <= LATE_AFTER_MICROS))
 
-# Watermark delay on published_at: a kept line is received at most 24 hours
-# after publication, and lines arrive in received order, so no kept line is
-# ever older than the newest publication time seen minus 24 hours. One more hour
-# covers the width of the hourly window. The watermark bounds the state of the
-# line de-duplication; the counts themselves are merged into a table per
-# micro-batch, so the table is complete whenever the input has been read.
-WATERMARK = "25 hours"
 
-HOURLY = StructType(
+HOURLY_LINES = StructType(
     [
-        StructField("window_start", SCHEMAS["articles"]["published_at"].dataType),
+        StructField("window_start", TimestampType()),
         StructField("feed", StringType()),
         StructField("doc_id", LongType()),
-        StructField("n_rows", LongType()),
+        StructField("batch", StringType()),
+        StructField("line_no", LongType()),
     ]
 )
-DAILY = StructType(
+CLOSED_HOURS = StructType(
     [
-        StructField("day", DateType()),
-        StructField("term", StringType()),
-        StructField("n", LongType()),
+        StructField("window_start", TimestampType()),
+        StructField("feed", StringType()),
+        StructField("n_articles", LongType()),
+        StructField("n_rows", LongType()),
     ]
 )
+CLOCK = StructType([StructField("received_at", TimestampType())])
 
 
-def _kept_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = _kept_lines(read_stream(spark, data_dir, "articles")).withWatermark("published_at", WATERMARK)
-    return kept.dropDuplicatesWithinWatermark(["batch", "line_no"])
+def feed_volume(lines: DataFrame) -> DataFrame:
+    """window_start, feed, n_articles, n_rows of hourly lines; repeated lines count once."""
+    return lines.groupBy("window_start", "feed").agg(
+        F.count_distinct("doc_id").alias("n_articles"), F.count_distinct("batch", "line_no").alias("n_rows")
+    )
 
 
-def run_feed_volume(spark: SparkSession, data_dir: str, state_dir: str) -> VersionedTable:
-    """Per (hour, feed, doc_id) line counts, merged into a table per micro-batch."""
-    table = VersionedTable(spark, f"{state_dir}/hourly_docs", HOURLY)
+def run_feed_volume(
+    spark: SparkSession, data_dir: str, state_dir: str, files_per_trigger: int | None = None
+) -> tuple[BatchTable, BatchTable]:
+    """(hourly lines, emitted hours) of the article stream.
+
+    An hour closes once a row has come that was received 24 hours or more after its end.
+    It is emitted then, and again whenever a later micro-batch brings one of its lines.
+    """
+    lines = BatchTable(spark, f"{state_dir}/hourly_lines", HOURLY_LINES)
+    closed = BatchTable(spark, f"{state_dir}/closed_hours", CLOSED_HOURS)
+    clock = BatchTable(spark, f"{state_dir}/clock", CLOCK)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.groupBy(utc_hour("published_at").alias("window_start"), "feed", "doc_id").agg(
-            F.count("*").alias("n_rows")
+        own = kept_lines(batch).withColumn("window_start", utc_hour("published_at")).select(*HOURLY_LINES.names).distinct()
+        lines.append(own, batch_id)
+        clock.append(batch.agg(F.max("received_at").alias("received_at")), batch_id)
+        before = clock.read(batch_id).agg(F.max("received_at")).scalar()
+        now = clock.read(batch_id + 1).agg(F.max("received_at")).scalar()
+        hours = lines.read(batch_id + 1).withColumn("closes", F.col("window_start") + F.expr("interval 25 hours"))
+        touched = own.select("window_start", F.lit(True).alias("touched")).distinct()
+        due = hours.join(touched, "window_start", "left").filter(
+            (F.col("closes") <= now) & (F.col("touched") | before.isNull() | (F.col("closes") > before))
         )
-        merged = table.read(batch_id).unionByName(rows).groupBy("window_start", "feed", "doc_id").agg(
-            F.sum("n_rows").cast("bigint").alias("n_rows")
-        )
-        table.write(merged, batch_id)
+        closed.append(feed_volume(due), batch_id)
 
-    _run(_kept_distinct_lines(spark, data_dir).writeStream.foreachBatch(each)
-         .option("checkpointLocation", f"{state_dir}/checkpoint"))
-    return table
+    run_stream(read_stream(spark, data_dir, "articles", files_per_trigger), state_dir, each)
+    return lines, closed
 
 
 def stream_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    per_doc = run_feed_volume(spark, data_dir, scratch_path(spark, "stream_feed_volume")).read()
-    return per_doc.groupBy("window_start", "feed").agg(
-        F.count("*").alias("n_articles"), F.sum("n_rows").cast("bigint").alias("n_rows")
-    )
+    """Articles and lines per hour and feed, hours that are still open included."""
+    return feed_volume(run_feed_volume(spark, data_dir, scratch_path(spark, "stream_feed_volume"))[0].read())
 
 
-def run_daily_term_counts(spark: SparkSession, data_dir: str, state_dir: str) -> VersionedTable:
-    stops = TopicCorpus(spark, data_dir).stop_terms(None)
-    table = VersionedTable(spark, f"{state_dir}/daily_terms", DAILY)
+DATED_LINES = StructType(
+    [
+        StructField("batch", StringType()),
+        StructField("line_no", LongType()),
+        StructField("published_at", TimestampType()),
+        StructField("tokens", ArrayType(StringType())),
+    ]
+)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        terms = batch.select(utc_day("published_at").alias("day"), F.explode(remove_terms(tokens("text"), stops)).alias("term"))
-        counts = terms.groupBy("day", "term").agg(F.count("*").alias("n"))
-        merged = table.read(batch_id).unionByName(counts).groupBy("day", "term").agg(
-            F.sum("n").cast("bigint").alias("n")
-        )
-        table.write(merged, batch_id)
 
-    _run(_kept_distinct_lines(spark, data_dir).writeStream.foreachBatch(each)
-         .option("checkpointLocation", f"{state_dir}/checkpoint"))
-    return table
+def run_daily_term_counts(
+    spark: SparkSession, data_dir: str, state_dir: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """day, term, n over the kept lines of the article stream, each line once."""
+    stops = TopicCorpus(spark, data_dir).stop_terms(None)
+    lines = BatchTable(spark, f"{state_dir}/dated_lines", DATED_LINES)
+    run_stream(
+        read_stream(spark, data_dir, "articles", files_per_trigger), state_dir,
+        lambda batch, batch_id: lines.append(
+            kept_lines(batch).dropDuplicates(["batch", "line_no"]).withColumn("tokens", remove_terms(tokens("text"), stops)),
+            batch_id,
+        ),
+    )
+    once = lines.read().dropDuplicates(["batch", "line_no"])
+    return once.select(utc_day("published_at").alias("day"), F.explode("tokens").alias("term")).groupBy("day", "term").agg(
+        F.count("*").alias("n")
+    )
 
 
 def stream_daily_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_daily_term_counts(spark, data_dir, scratch_path(spark, "stream_terms")).read()
+    return run_daily_term_counts(spark, data_dir, scratch_path(spark, "stream_terms"))
 
 
 # -- model counts -------------------------------------------------------------
 
 
-def run_model_count_stream(spark: SparkSession, data_dir: str, state_dir: str) -> ModelState:
+def run_model_count_stream(
+    spark: SparkSession, data_dir: str, state_dir: str, files_per_trigger: int | None = None
+) -> ModelState:
     """Class statistics from article and label rows arriving in any order.
 
-    Unmatched articles and label lines wait in the state until their
-    counterpart arrives; replaced versions and revisions are retracted.
+    Articles and label lines wait in the state until their counterpart arrives; replaced
+    versions and revisions are retracted.
     """
     stops = TopicCorpus(spark, data_dir).stop_terms(None)
     state = ModelState(spark, f"{state_dir}/model_state")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        a, t = split_arrivals(batch)
-        state.apply(batch_id, mu.article_versions(a, stops), mu.label_versions(t))
+        articles, topics = split_arrivals(batch)
+        state.apply(batch_id, mu.article_versions(articles, stops), mu.label_versions(topics))
 
-    _run(arrivals(spark, data_dir).writeStream.foreachBatch(each)
-         .option("checkpointLocation", f"{state_dir}/checkpoint"))
+    run_stream(arrivals(spark, data_dir, files_per_trigger), state_dir, each)
     return state
 
 
@@ -383,80 +318,33 @@ def stream_model_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- scoreboard ----------------------------------------------------------------
 
-CHOSEN = StructType(
-    [
-        StructField("run_id", StringType()),
-        StructField("doc_id", LongType()),
-        StructField("prediction", StringType()),
-        StructField("submitted_at", SCHEMAS["submissions"]["submitted_at"].dataType),
-    ]
-)
-SCOREBOARD = StructType(
-    [
-        StructField("run_id", StringType()),
-        StructField("verdict", StringType()),
-        StructField("n", LongType()),
-    ]
+SCORE_CHANGES = StructType(
+    [StructField("run_id", StringType()), StructField("verdict", StringType()), StructField("n", LongType())]
 )
 
 
-def run_scoreboard_stream(spark: SparkSession, data_dir: str, state_dir: str) -> VersionedTable:
-    """Verdict counts per run, updated per micro-batch by retracting replaced predictions."""
-    gold = TopicCorpus(spark, data_dir).article_topics
-    gold_sets = current_label_lines(gold).select("doc_id", select_label_set("label_line").alias("gold"))
-    chosen = VersionedTable(spark, f"{state_dir}/chosen", CHOSEN)
-    board = VersionedTable(spark, f"{state_dir}/scoreboard", SCOREBOARD)
+def run_scoreboard_stream(
+    spark: SparkSession, data_dir: str, state_dir: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Accuracy of every run. Each micro-batch adds the verdicts it changes; replaced predictions are retracted."""
+    gold = gold_labels(TopicCorpus(spark, data_dir).article_topics)
+    submitted = BatchTable(spark, f"{state_dir}/submissions", SCHEMAS["submissions"])
+    changes = BatchTable(spark, f"{state_dir}/changes", SCORE_CHANGES)
 
     def judged(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.join(gold_sets, "doc_id").select(
-            "run_id", verdict(F.col("prediction"), F.col("gold")).alias("verdict"), F.lit(sign).alias("n")
+        return chosen_predictions(rows).join(gold, "doc_id").select(
+            "run_id", verdict(F.col("prediction"), F.col("gold_labels")).alias("verdict"), F.lit(sign).alias("n")
         )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        old = chosen.read(batch_id)
-        rows = batch.select("run_id", "doc_id", "prediction", "submitted_at")
-        keys = rows.select("run_id", "doc_id").distinct()
-        before = old.join(keys, ["run_id", "doc_id"], "left_semi")
-        after = top_per_group(
-            before.unionByName(rows),
-            ["run_id", "doc_id"],
-            [F.col("submitted_at").desc(), F.col("prediction").asc_nulls_last()],
-        )
-        delta = judged(after, 1).unionByName(judged(before, -1))
-        counts = (
-            board.read(batch_id).unionByName(delta)
-            .groupBy("run_id", "verdict").agg(F.sum("n").cast("bigint").alias("n"))
-            .filter(F.col("n") != 0)
-        )
-        chosen.write(old.join(keys, ["run_id", "doc_id"], "left_anti").unionByName(after), batch_id)
-        board.write(counts, batch_id)
+        submitted.append(batch.distinct(), batch_id)
+        before = submitted.read(batch_id).join(batch.select("run_id", "doc_id").distinct(), ["run_id", "doc_id"], "left_semi")
+        changed = judged(before.unionByName(batch), 1).unionByName(judged(before, -1))
+        changes.append(changed.groupBy("run_id", "verdict").agg(F.sum("n").cast("bigint").alias("n")), batch_id)
 
-    _run(read_stream(spark, data_dir, "submissions").writeStream.foreachBatch(each)
-         .option("checkpointLocation", f"{state_dir}/checkpoint"))
-    return board
+    run_stream(read_stream(spark, data_dir, "submissions", files_per_trigger), state_dir, each)
+    return accuracy_by_run(submitted.read(), changes.read().groupBy("run_id", "verdict").agg(F.sum("n").alias("n")))
 
 
 def stream_run_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    board = run_scoreboard_stream(spark, data_dir, scratch_path(spark, "stream_scoreboard")).read()
-    runs = TopicCorpus(spark, data_dir).submissions.select("run_id").distinct()
-    counted = board.groupBy("run_id").pivot("verdict", ["T", "F", "S"]).agg(F.sum("n"))
-    return runs.join(counted, "run_id", "left").select(
-        "run_id",
-        F.coalesce(F.col("T"), F.lit(0)).cast("bigint").alias("n_true"),
-        F.coalesce(F.col("F"), F.lit(0)).cast("bigint").alias("n_false"),
-        F.coalesce(F.col("S"), F.lit(0)).cast("bigint").alias("n_skipped"),
-        F.try_divide(F.coalesce(F.col("T"), F.lit(0)).cast("double"),
-                     F.coalesce(F.col("T"), F.lit(0)) + F.coalesce(F.col("F"), F.lit(0))).alias("accuracy"),
-    )
-
-
-__all__ = [
-    "stream_ingest_articles",
-    "stream_label_upserts",
-    "stream_classify_articles",
-    "stream_classify_with_refresh",
-    "stream_feed_volume",
-    "stream_daily_term_counts",
-    "stream_model_counts",
-    "stream_run_scoreboard",
-]
+    return run_scoreboard_stream(spark, data_dir, scratch_path(spark, "stream_scoreboard"))

@@ -1,75 +1,43 @@
-"""Versioned parquet tables for idempotent upserts from streaming micro-batches.
+"""Tables that grow by one folder per micro-batch.
 
-Each committed version of a table is a folder ``v=<version>`` under the table
-path, written in full by one Spark job (its ``_SUCCESS`` marker is the commit).
-A micro-batch with id ``b`` reads the newest committed version below ``b`` and
-writes version ``b``; replaying ``b`` after a failure rewrites the same folder
-from the same base, so a restart never applies a batch twice. Folders are
-listed through the Hadoop file system API, so any shared store works.
-
-Without a transactional table format every version is a full copy; the copy is
-one distributed write, and old versions can be expired by the caller.
+Micro-batch ``b`` writes its own rows into a new folder and nothing else; Spark's _SUCCESS
+marker is its commit. A replayed micro-batch that is already complete is left as it is, and
+folders without a marker are never read, so nothing is applied twice and nothing is ever
+deleted. What a key's current row is, is decided when the table is read, from all rows of
+that key. Folders are listed through the Hadoop file system API, so any shared store works.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-class VersionedTable:
+class BatchTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = schema
+        self.schema = StructType([type(f)(f.name, f.dataType, True) for f in schema.fields])
 
-    def _fs_and_path(self, p: str):
+    def batches(self) -> dict[int, str]:
+        """The folder of every complete micro-batch, by its id."""
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, hpath, jvm
-
-    def committed_versions(self) -> list[int]:
-        fs, root, jvm = self._fs_and_path(self.path)
-        if not fs.exists(root):
-            return []
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, "b=*/_SUCCESS")) or []
+        folders = sorted((s.getPath().getParent().toString() for s in done), reverse=True)
+        return {int(f.rpartition("/b=")[2].partition("-")[0]): f for f in folders}
 
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:012d}"
+    def append(self, df: DataFrame, batch: int) -> None:
+        """Add the rows of micro-batch ``batch``, unless they are there already."""
+        if batch not in self.batches():
+            df.select(*self.schema.names).write.parquet(f"{self.path}/b={batch:012d}-{uuid.uuid4().hex}")
 
     def read(self, before: int | None = None) -> DataFrame:
-        """Newest committed version (below ``before`` when given); empty when none."""
-        versions = [v for v in self.committed_versions() if before is None or v < before]
-        if not versions:
+        """Rows of all complete micro-batches, or of those with an id below ``before``."""
+        paths = [f for b, f in self.batches().items() if before is None or b < before]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.version_path(versions[-1]))
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self.version_path(version))
-
-
-class AppendLog:
-    """A set of rows written per micro-batch (``b=<id>`` folders), read as one table.
-
-    Rewriting a batch's folder on replay keeps the log free of duplicates.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.table = VersionedTable(spark, path, schema)
-
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        self.table.write(df, batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        versions = [v for v in self.table.committed_versions() if before is None or v < before]
-        if not versions:
-            return self.table.spark.createDataFrame([], self.table.schema)
-        return self.table.spark.read.schema(self.table.schema).parquet(
-            *[self.table.version_path(v) for v in versions]
-        )
+        return self.spark.read.schema(self.schema).parquet(*paths)
