@@ -1,12 +1,10 @@
-"""Token arrays of articles: cleaning, tokenising, stop words and short tokens."""
+"""Cleaned text and raw tokens of articles."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 
-from wirebayes.functions.text import drop_short, normalized_text, raw_tokens, remove_terms, tokens
+from wirebayes.functions.text import normalized_text, raw_tokens
 
 
 def normalize_text(articles: DataFrame, join_hyphens: bool = False) -> DataFrame:
@@ -14,21 +12,6 @@ def normalize_text(articles: DataFrame, join_hyphens: bool = False) -> DataFrame
     return articles.select("doc_id", normalized_text("text", join_hyphens).alias("clean_text"))
 
 
-def tokenize(articles: DataFrame, join_hyphens: bool = False) -> DataFrame:
-    """doc_id and its cleaned tokens in order with repeats."""
-    return articles.select("doc_id", tokens("text", join_hyphens).alias("tokens"))
-
-
 def tokenize_raw(articles: DataFrame) -> DataFrame:
     """doc_id and its white-space separated raw tokens (case and punctuation kept)."""
     return articles.select("doc_id", raw_tokens("text").alias("tokens"))
-
-
-def remove_stop_words(token_sets: DataFrame, stop_terms: Iterable[str], col: str = "tokens") -> DataFrame:
-    """Replace ``col`` by its tokens that are not stop terms, keeping order and repeats."""
-    return token_sets.withColumn(col, remove_terms(col, stop_terms))
-
-
-def drop_short_tokens(token_sets: DataFrame, min_len: int = 3, col: str = "tokens") -> DataFrame:
-    """Replace ``col`` by its tokens of at least ``min_len`` characters."""
-    return token_sets.withColumn(col, drop_short(col, min_len))

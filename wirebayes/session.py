@@ -1,4 +1,4 @@
-"""Session-level helpers: checkpoint folder, scratch tables and size-checked broadcasts."""
+"""Session-level helpers: checkpoint folder and scratch tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
