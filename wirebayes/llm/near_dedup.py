@@ -126,8 +126,8 @@ def near_duplicates(
     exhaustively on full sets once they hold at most ``node_shingles`` shingles; larger
     nodes branch further. Two documents of similarity s meet at the first node in a tree
     with probability s ** 3: at s = 0.85 they miss each other in all 12 trees once in
-    350,000 times. What is still too large after the last branching is compared in
-    pieces that differ from tree to tree.
+    100,000 times. What is still too large after the last branching is compared in
+    pieces that differ from tree to tree and share the node's first document.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,13 +214,14 @@ def small_nodes(per_tree: DataFrame, node_shingles: int) -> DataFrame:
     """Give each document and tree its first node that is small enough: (node, id).
 
     Nodes with a single document are left out. Nodes too large at the last level are cut
-    into pieces by a hash of document and node.
+    into pieces by a hash of document and node; each piece also gets the node's first document.
     """
     placed, open_rows = [], per_tree
     for level in range(LEVELS):
         at = open_rows.withColumn("node", F.element_at("path", level + 1))
         sizes = materialize(
-            at.groupBy("node").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("total")).where("docs > 1")
+            at.groupBy("node").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("total"), F.min("id").alias("head"))
+            .where("docs > 1")
         )
         placed.append(at.join(sizes.where(F.col("total") <= node_shingles), "node").select("node", "id"))
         large = sizes.where(F.col("total") > node_shingles)
@@ -230,8 +231,9 @@ def small_nodes(per_tree: DataFrame, node_shingles: int) -> DataFrame:
         if level == LEVELS - 1:
             pieces = F.ceil(F.col("total") / node_shingles)
             piece = F.pmod(F.xxhash64("id", F.element_at("path", LEVELS)), pieces)
-            placed.append(open_rows.select(F.xxhash64(F.element_at("path", LEVELS), piece).alias("node"), "id"))
-        open_rows = open_rows.drop("total")
+            cut = open_rows.select(F.xxhash64(F.element_at("path", LEVELS), piece).alias("node"), "id", "head")
+            placed.append(cut.select("node", "id").union(cut.select("node", "head")).distinct())
+        open_rows = open_rows.drop("total", "head")
     return reduce(DataFrame.union, placed)
 
 
