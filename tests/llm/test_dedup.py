@@ -127,14 +127,15 @@ def test_matching_statistics_in_shards(shard_words):
     rng = random.Random(4)
     for _ in range(200):
         docs = sorted(rng.randrange(5) for _ in range(6))
-        passages = [(d, 100 * i, [rng.choice("ab") for _ in range(rng.randrange(3, 9))]) for i, d in enumerate(docs)]
-        got = {w for _, a, b in repeated_spans.spans_seen_before(passages, 3, shard_words) for w in range(a, b)}
+        passages = [(d, " ".join(rng.choice("ab") for _ in range(rng.randrange(3, 9)))) for d in docs]
+        got = {(i, w) for i, a, b in repeated_spans.spans_seen_before(passages, 3, shard_words) for w in range(a, b)}
         expected = set()
-        for doc, start, found in passages:
-            before = {tuple(w[i : i + 3]) for d, _, w in passages if d < doc for i in range(len(w) - 2)}
+        passages = [(d, p.split()) for d, p in passages]
+        for number, (doc, found) in enumerate(passages):
+            before = {tuple(w[i : i + 3]) for d, w in passages if d < doc for i in range(len(w) - 2)}
             for i in range(len(found) - 2):
                 if tuple(found[i : i + 3]) in before:
-                    expected |= set(range(start + i, start + i + 3))
+                    expected |= {(number, w) for w in range(i, i + 3)}
         assert got == expected
 
 

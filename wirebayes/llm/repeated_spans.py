@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,40 +96,53 @@ def anchors(words: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.n
 
 
 def spans_seen_before(passages: list[tuple], min_words: int, shard_words: int) -> Iterator[tuple[int, int, int]]:
-    """(id, first word, end word) of spans that also occur in a passage with a smaller id.
-
-    ``passages`` are (id, first word, words), by ascending id. Reference passages are taken
-    in shards of about ``shard_words`` words; all later passages run through the automaton
-    of each shard. Only passages with something new become references.
+    """(passage, first word, end word) of spans that also occur in a passage with a smaller id.
+
+    ``passages`` are (id, text), by ascending id; the result has their positions in the
+    list. Reference passages are taken in shards of about ``shard_words`` words; all later
+    passages run through the automaton of each shard. Only passages with something new
+    become references. Words are split when needed, so a common anchor costs little memory.
+    A passage that the automaton knows from end to end is remembered: later copies of it
+    have the same matches.
     """
-    covered = [np.zeros(len(words), dtype=bool) for _, _, words in passages]
+    covered: dict[int, np.ndarray] = {}
     at = 0
     while at < len(passages):
         automaton, held, resume = SuffixAutomaton(), 0, len(passages)
-        waiting: list[int] = []
+        waiting: list[tuple[int, str, list[str]]] = []
+        complete: dict[str, int] = {}
         for i in range(at, len(passages)):
-            if waiting and passages[waiting[0]][0] != passages[i][0]:
-                for j in waiting:
-                    automaton.add(passages[j][2])
-                    held += len(passages[j][2])
+            doc, text = passages[i]
+            if waiting and waiting[0][0] != doc:
+                for _, whole, earlier in waiting:
+                    automaton.add(earlier)
+                    complete[whole] = len(earlier)
+                    held += len(earlier)
                 waiting = []
-            words = passages[i][2]
+            if text in complete:
+                covered[i] = np.ones(complete[text], dtype=bool)
+                continue
+            words = WORD.findall(text)
             known = 0
             if held:
                 for end, size in enumerate(automaton.matched(words), 1):
                     if size >= min_words:
-                        covered[i][end - min_words : end] = True
+                        covered.setdefault(i, np.zeros(len(words), dtype=bool))[end - min_words : end] = True
                         known += 1
             if known == len(words) - min_words + 1:
+                complete[text] = len(words)
                 continue
             if held >= shard_words:
                 resume = min(resume, i)
             else:
-                waiting.append(i)
+                waiting.append((doc, text, words))
         at = resume
-    for (doc, start, _), inside in zip(passages, covered):
+    for i, inside in covered.items():
+        if inside.all():
+            yield i, 0, len(inside)
+            continue
         edges = np.flatnonzero(np.diff(np.concatenate([[0], inside.view(np.int8), [0]])))
-        yield from ((doc, start + int(a), start + int(b)) for a, b in zip(edges[::2], edges[1::2]))
+        yield from ((i, int(a), int(b)) for a, b in zip(edges[::2], edges[1::2]))
 
 
 def repeated_spans(
@@ -171,24 +186,37 @@ def repeated_spans(
                 )])
                 hashes, text, first, end = hashes[keep], text[keep], first[keep], end[keep]
                 raw = data.tobytes()
-                spans = zip(starts[bounds[text] + first].tolist(), ends[bounds[text] + end - 1].tolist())
+                begin, stop = starts[bounds[text] + first].tolist(), ends[bounds[text] + end - 1].tolist()
+                # A passage that a document repeats is one row, with all its places.
+                places: dict[tuple, list[int]] = {}
+                for owner, anchor, a, b, word in zip(text.tolist(), hashes.view(np.int64).tolist(), begin, stop, first.tolist()):
+                    places.setdefault((owner, anchor, raw[a:b]), []).append(word)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(text + at)), pa.array(first.astype(np.int32)),
-                     pa.array([raw[a:b] for a, b in spans], pa.binary()).cast(pa.string())],
-                    ["anchor", "id", "first_word", "passage"],
+                    [pa.array([k[1] for k in places], pa.int64()), batch.column(0).take(pa.array([k[0] + at for k in places], pa.int64())),
+                     pa.array([v[0] for v in places.values()], pa.int32()),
+                     pa.array([v[1:] or None for v in places.values()], pa.list_(pa.int32())),
+                     pa.array([k[2] for k in places], pa.binary()).cast(pa.string())],
+                    ["anchor", "id", "first_word", "also_at", "passage"],
                 )
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        here, passages = None, []
+        here, passages, places = None, [], []
+
+        def spans() -> Iterator[tuple[int, int, int]]:
+            for at, a, b in spans_seen_before(passages, min_words, shard_words):
+                doc, first, also_at = places[at]
+                yield from ((doc, place + a, place + b) for place in (first, *also_at))
+
         for batch in batches:
             found = []
-            for anchor, doc, first, passage in zip(*(c.to_pylist() for c in batch.columns)):
+            for anchor, doc, first, also_at, passage in zip(*(c.to_pylist() for c in batch.columns)):
                 if anchor != here:
-                    found += spans_seen_before(passages, min_words, shard_words)
-                    here, passages = anchor, []
-                passages.append((doc, first, WORD.findall(passage)))
+                    found += spans()
+                    here, passages, places = anchor, [], []
+                places.append((doc, first, also_at or ()))
+                passages.append((doc, passage))
             yield as_spans(found)
-        yield as_spans(list(spans_seen_before(passages, min_words, shard_words)))
+        yield as_spans(list(spans()))
 
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("content")).where("id is not null")
     shared = (
@@ -201,7 +229,7 @@ def repeated_spans(
     )
     return (
         texts.join(shared, "id")
-        .mapInArrow(cut_passages, "anchor long, id long, first_word int, passage string")
+        .mapInArrow(cut_passages, "anchor long, id long, first_word int, also_at array<int>, passage string")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "id", "first_word")
         .mapInArrow(match, "id long, first_word int, end_word int")
@@ -236,14 +264,18 @@ def remove_repeated_spans(
             for at in range(0, batch.num_rows, 200):
                 ids, texts, spans = (c.slice(at, 200) for c in batch.columns)
                 counts, removed, kept = [], [], []
-                for text, cuts in zip(texts.to_pylist(), spans):
+                bounds = np.cumsum([0, *(n or 0 for n in pa.compute.list_value_length(spans).to_pylist())])
+                first, end = (spans.flatten().field(i).to_numpy() for i in (0, 1))
+                for text, a, b in zip(texts.to_pylist(), bounds, bounds[1:]):
                     words = WORD.findall(text or "")
-                    stay = np.ones(len(words), dtype=bool)
-                    for span in cuts.as_py() or []:
-                        stay[span["first_word"] : span["end_word"]] = False
+                    stay = words
+                    if b > a:
+                        # +1 where a span starts and -1 where it ends: inside a span the sum is above 0.
+                        edges = np.bincount(first[a:b], minlength=len(words) + 1) - np.bincount(end[a:b], minlength=len(words) + 1)
+                        stay = list(compress(words, (np.cumsum(edges) == 0).tolist()))
                     counts.append(len(words))
-                    removed.append(int((~stay).sum()))
-                    kept.append(" ".join(w for w, s in zip(words, stay.tolist()) if s))
+                    removed.append(len(words) - len(stay))
+                    kept.append(" ".join(stay))
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                     ["id", "n_words", "n_removed", "kept_text"],
