@@ -156,7 +156,7 @@ def test_edit_distance():
 
 
 def test_repeated_lines_stay_once(spark):
-    line, other = " ".join(words(60, 200)), " ".join(words(61, 40))
+    line, other = " ".join(words(60, 60)), " ".join(words(61, 40))
     close = line.replace(line.split()[30], "changed")
     texts = [f"{line}\n{other}\n\n...", f"{line.upper()}!\nnew text here\n\n...", f"intro words\n{close}", None, "", f"{other}\n{line}"]
     df = frame(spark, texts)
@@ -169,7 +169,24 @@ def test_repeated_lines_stay_once(spark):
 
 
 def test_crowded_blocks_still_connect(spark):
-    base = words(70, 200)
+    base = words(70, 50)
     texts = [" ".join(base[:i] + ["swap%d" % i] + base[i + 1 :]) for i in range(50)]
     removed = line_dedup.repeated_lines(frame(spark, texts), block_lines=5).count()
     assert removed == 49
+
+
+def changed(line, n, seed):
+    """``line`` with n words replaced, all over the line."""
+    rng, out = random.Random(seed), list(line)
+    for at in rng.sample(range(len(line)), n):
+        out[at] = "new%d" % rng.randrange(10**9)
+    return out
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.9, 0.95])
+def test_all_lines_at_a_similarity_are_found(spark, similarity):
+    lines = [words(1000 + i, 20 * (1 + i % 4)) for i in range(100)]
+    pairs = [(a, changed(a, round((1 - similarity) * len(a)), i)) for i, a in enumerate(lines)]
+    texts = ["\n".join(" ".join(line) for line in side) for side in zip(*pairs)]
+    removed = {(r.doc_id, r.line_no) for r in line_dedup.repeated_lines(frame(spark, texts)).collect()}
+    assert removed == {(2, i) for i in range(100)}
