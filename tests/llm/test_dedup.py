@@ -86,6 +86,13 @@ def test_near_duplicates_match_brute_force(spark, node_shingles):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_copies_in_a_crowded_node_meet_their_original(spark):
+    base = " ".join(words(80, 300))
+    texts = [edited(base, 7, i) for i in range(80)] + [base]
+    got = near_dedup.near_duplicates(frame(spark, texts), 3, 85, node_shingles=2_000).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_components(texts, 3, 85)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_dedup.near_duplicates(frame(spark, odd_texts()).limit(0)).count() == 0
     got = near_dedup.near_duplicates(frame(spark, [None, "", " "])).collect()

@@ -49,20 +49,20 @@ def set_keys(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return (totals[bounds[1:]] - totals[bounds[:-1]]).view(np.int64)
 
 
-def tree_paths(shingles: np.ndarray, bounds: np.ndarray, n_trees: int) -> np.ndarray:
+def tree_paths(shingles: np.ndarray, bounds: np.ndarray, trees: range) -> np.ndarray:
     """The nodes that each text visits from FIRST_DEPTH on: (texts, trees, LEVELS)."""
     sizes = np.diff(bounds)
     filled = sizes > 0
-    out = np.zeros((len(sizes), n_trees, LEVELS), dtype=np.uint64)
+    out = np.zeros((len(sizes), len(trees), LEVELS), dtype=np.uint64)
     if filled.any():
-        for tree in range(n_trees):
+        for place, tree in enumerate(trees):
             node = np.full(filled.sum(), mix(np.array([tree + 1], dtype=np.uint64))[0])
             for depth in range(1, FIRST_DEPTH + LEVELS):
                 turn = (shingles ^ np.repeat(node, sizes[filled])) * np.uint64(0xD6E8FEB86659FD93)
                 turn = (turn ^ (turn >> np.uint64(32))) * np.uint64(BASE)
                 node = mix(np.minimum.reduceat(turn, bounds[:-1][filled]) ^ node)
                 if depth >= FIRST_DEPTH:
-                    out[filled, tree, depth - FIRST_DEPTH] = node
+                    out[filled, place, depth - FIRST_DEPTH] = node
     return out.view(np.int64)
 
 
@@ -126,16 +126,16 @@ def near_duplicates(
     exhaustively on full sets once they hold at most ``node_shingles`` shingles; larger
     nodes branch further. Two documents of similarity s meet at the first node in a tree
     with probability s ** 3: at s = 0.85 they miss each other in all 12 trees once in
-    100,000 times. What is still too large after the last branching is compared in
-    pieces that differ from tree to tree and share the node's first document.
+    100,000 times. What is still too large
+    after the last branching is cut into pieces, and every two pieces are compared.
     """
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketch(batches: Iterator[pa.RecordBatch], trees: range) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, data, offsets in byte_parts(batch.column(1)):
                 shingles, bounds = shingle_sets(data, offsets, shingle_words)
                 sizes = np.diff(bounds)
-                paths = tree_paths(shingles, bounds, n_trees)
-                full = np.repeat(sizes > 0, n_trees * LEVELS)
+                paths = tree_paths(shingles, bounds, trees)
+                full = np.repeat(sizes > 0, len(trees) * LEVELS)
                 keys = set_keys(shingles, bounds)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -144,31 +144,31 @@ def near_duplicates(
                         pa.array(keys[:, 0]),
                         pa.array(keys[:, 1]),
                         pa.ListArray.from_arrays(
-                            pa.array(np.concatenate([[0], np.cumsum(np.where(sizes > 0, n_trees * LEVELS, 0))]).astype(np.int32)),
+                            pa.array(np.concatenate([[0], np.cumsum(np.where(sizes > 0, len(trees) * LEVELS, 0))]).astype(np.int32)),
                             pa.array(paths.reshape(-1)[full]),
                         ),
                     ],
                     ["id", "n_shingles", "key_a", "key_b", "paths"],
                 )
 
-    sketches = materialize(
-        documents.select(id_column, text_column).mapInArrow(
-            sketch, "id long, n_shingles long, key_a long, key_b long, paths array<long>"
+    def sketched(rows: DataFrame, trees: range) -> DataFrame:
+        return rows.mapInArrow(
+            lambda batches: sketch(batches, trees), "id long, n_shingles long, key_a long, key_b long, paths array<long>"
         )
-    )
+
+    def split_paths(rows: DataFrame, trees: range) -> DataFrame:
+        path = F.transform(F.sequence(F.lit(0), F.lit(len(trees) - 1)), lambda t: F.slice("paths", t * LEVELS + 1, LEVELS))
+        return rows.select("id", "n_shingles", F.explode(path).alias("path"))
+
+    sketches = materialize(sketched(documents.select(id_column, text_column), range(n_trees)))
     filled = sketches.where("n_shingles > 0")
     classes = filled.groupBy("key_a", "key_b", "n_shingles").agg(F.min("id").alias("class_id"))
     members = filled.select("id", "key_a", "key_b", "n_shingles").join(classes, ["key_a", "key_b", "n_shingles"])
     same_set = members.select(F.col("id").alias("a"), F.col("class_id").alias("b")).where("a <> b")
 
     heads = filled.join(classes.select(F.col("class_id").alias("id"), "key_a", "key_b"), ["id", "key_a", "key_b"])
-    per_tree = heads.select(
-        "id", "n_shingles",
-        F.explode(F.transform(F.sequence(F.lit(0), F.lit(n_trees - 1)),
-                              lambda t: F.slice("paths", t * LEVELS + 1, LEVELS))).alias("path"),
-    )
-    nodes = small_nodes(per_tree, node_shingles)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    nodes, _ = small_nodes(split_paths(heads, range(n_trees)), node_shingles)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node, ids, sets = None, [], []
@@ -210,31 +210,33 @@ def near_duplicates(
     )
 
 
-def small_nodes(per_tree: DataFrame, node_shingles: int) -> DataFrame:
+def small_nodes(per_tree: DataFrame, node_shingles: int) -> tuple[DataFrame, list[DataFrame]]:
     """Give each document and tree its first node that is small enough: (node, id).
 
     Nodes with a single document are left out. Nodes too large at the last level are cut
-    into pieces by a hash of document and node; each piece also gets the node's first document.
+    into pieces by a hash of document and node, and every two pieces are a node. Also
+    returns, for each level that had nodes too large, the ids in them.
     """
-    placed, open_rows = [], per_tree
+    placed, crowded, open_rows = [], [], per_tree
     for level in range(LEVELS):
         at = open_rows.withColumn("node", F.element_at("path", level + 1))
         sizes = materialize(
-            at.groupBy("node").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("total"), F.min("id").alias("head"))
-            .where("docs > 1")
+            at.groupBy("node").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("total")).where("docs > 1")
         )
         placed.append(at.join(sizes.where(F.col("total") <= node_shingles), "node").select("node", "id"))
         large = sizes.where(F.col("total") > node_shingles)
         if large.isEmpty():
             break
-        open_rows = materialize(at.join(large, "node").drop("node", "docs"))
+        open_rows = materialize(at.join(large, "node"))
+        crowded.append(open_rows.select("id"))
         if level == LEVELS - 1:
-            pieces = F.ceil(F.col("total") / node_shingles)
-            piece = F.pmod(F.xxhash64("id", F.element_at("path", LEVELS)), pieces)
-            cut = open_rows.select(F.xxhash64(F.element_at("path", LEVELS), piece).alias("node"), "id", "head")
-            placed.append(cut.select("node", "id").union(cut.select("node", "head")).distinct())
-        open_rows = open_rows.drop("total", "head")
-    return reduce(DataFrame.union, placed)
+            pieces = F.least(F.ceil(2 * F.col("total") / node_shingles), "docs")
+            cut = open_rows.select("node", "id", pieces.alias("pieces"), F.pmod(F.xxhash64("id", "node"), pieces).alias("piece"))
+            other = F.explode(F.expr("array_except(sequence(0L, pieces - 1), array(piece))"))
+            pairs = cut.select("node", "id", "piece", other.alias("other"))
+            placed.append(pairs.select(F.xxhash64("node", F.least("piece", "other"), F.greatest("piece", "other")).alias("node"), "id"))
+        open_rows = open_rows.drop("node", "docs", "total")
+    return reduce(DataFrame.union, placed), crowded
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
