@@ -93,6 +93,12 @@ def test_copies_in_a_crowded_node_meet_their_original(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_components(texts, 3, 85)
 
 
+def test_pairs_that_meet_only_in_deep_nodes(spark):
+    texts = [t for i in range(300) for b in [words(3000 + i, 90)] for t in (" ".join(b), " ".join(b[:80] + words(9000 + i, 10)))]
+    got = near_dedup.near_duplicates(frame(spark, texts), 1, 79, node_shingles=100).collect()
+    assert {r.doc_id for r in got if r.kept} == set(range(1, 601, 2))
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_dedup.near_duplicates(frame(spark, odd_texts()).limit(0)).count() == 0
     got = near_dedup.near_duplicates(frame(spark, [None, "", " "])).collect()

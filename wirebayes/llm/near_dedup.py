@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -49,6 +50,14 @@ def set_keys(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return (totals[bounds[1:]] - totals[bounds[:-1]]).view(np.int64)
 
 
+def trees_per_level(percent: int, n_trees: int) -> list[int]:
+    """How many trees each level needs to miss no more pairs at ``percent`` than ``n_trees`` miss at the first."""
+    meet = [(percent / 100) ** (FIRST_DEPTH + level) for level in range(LEVELS)]
+    if not 0 < meet[0] < 1:
+        return [n_trees] * LEVELS
+    return [n_trees] + [math.ceil(n_trees * math.log1p(-meet[0]) / math.log1p(-m)) for m in meet[1:]]
+
+
 def tree_paths(shingles: np.ndarray, bounds: np.ndarray, trees: range) -> np.ndarray:
     """The nodes that each text visits from FIRST_DEPTH on: (texts, trees, LEVELS)."""
     sizes = np.diff(bounds)
@@ -126,7 +135,9 @@ def near_duplicates(
     exhaustively on full sets once they hold at most ``node_shingles`` shingles; larger
     nodes branch further. Two documents of similarity s meet at the first node in a tree
     with probability s ** 3: at s = 0.85 they miss each other in all 12 trees once in
-    100,000 times. What is still too large
+    100,000 times. Deeper nodes are met less often, s ** 6 at the last level, so documents
+    that get there follow further trees (see ``trees_per_level``): each level misses no more
+    than the first, and all four together at most four in 100,000. What is still too large
     after the last branching is cut into pieces, and every two pieces are compared.
     """
     def sketch(batches: Iterator[pa.RecordBatch], trees: range) -> Iterator[pa.RecordBatch]:
@@ -168,7 +179,18 @@ def near_duplicates(
 
     heads = filled.join(classes.select(F.col("class_id").alias("id"), "key_a", "key_b"), ["id", "key_a", "key_b"])
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    nodes, _ = small_nodes(split_paths(heads, range(n_trees)), node_shingles)
+    nodes, crowded = small_nodes(split_paths(heads, range(n_trees)), node_shingles)
+    needed = trees_per_level(percent, n_trees)
+    for level in range(1, LEVELS):
+        if len(crowded) < level:
+            break
+        trees = range(needed[level - 1], needed[level])
+        if trees:
+            deep = sketched(texts.join(crowded[level - 1].distinct(), "id"), trees).where("n_shingles > 0")
+            more, deeper = small_nodes(split_paths(materialize(deep), trees), node_shingles)
+            nodes = nodes.union(more)
+            both = min(len(crowded), len(deeper))
+            crowded = [a.union(b) for a, b in zip(crowded, deeper)] + crowded[both:] + deeper[both:]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node, ids, sets = None, [], []
