@@ -203,3 +203,11 @@ def test_all_lines_at_a_similarity_are_found(spark, similarity):
     texts = ["\n".join(" ".join(line) for line in side) for side in zip(*pairs)]
     removed = {(r.doc_id, r.line_no) for r in line_dedup.repeated_lines(frame(spark, texts)).collect()}
     assert removed == {(2, i) for i in range(100)}
+
+
+@pytest.mark.parametrize("n", [4, 5, 6, 7, 10, 20, 60])
+def test_a_line_with_words_added_is_found(spark, n):
+    line = words(1100 + n, n)
+    longer = line[: n // 2] + ["added%d" % i for i in range(max(1, n // 6))] + line[n // 2 :]
+    removed = line_dedup.repeated_lines(frame(spark, [" ".join(line), " ".join(longer)])).collect()
+    assert [(r.doc_id, r.line_no) for r in removed] == [(2, 0)]
