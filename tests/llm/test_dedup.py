@@ -211,3 +211,18 @@ def test_a_line_with_words_added_is_found(spark, n):
     longer = line[: n // 2] + ["added%d" % i for i in range(max(1, n // 6))] + line[n // 2 :]
     removed = line_dedup.repeated_lines(frame(spark, [" ".join(line), " ".join(longer)])).collect()
     assert [(r.doc_id, r.line_no) for r in removed] == [(2, 0)]
+
+
+def test_lines_of_few_words_match_brute_force(spark):
+    rng = random.Random(12)
+    lines = sorted({tuple(rng.choice("abcdef") for _ in range(rng.randint(5, 8))) for _ in range(150)})
+    rng.shuffle(lines)
+    root = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if slow_distance(a, b) <= max(len(a), len(b)) // 5:
+                old, new = max(root[i], root[j]), min(root[i], root[j])
+                root = [new if r == old else r for r in root]
+    df = frame(spark, [" ".join(line) for line in lines])
+    removed = {r.doc_id for r in line_dedup.repeated_lines(df, block_lines=10).collect()}
+    assert removed == {i + 1 for i, r in enumerate(root) if r != i}
