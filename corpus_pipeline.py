@@ -6,7 +6,7 @@ and returns a DataFrame that is written as Parquet and read again by the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirebayes.llm.language_id import UNDETERMINED, identify_languages, train_language_model
@@ -25,11 +25,20 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     """Drop documents without a language; replace ``lang`` by the language found in the text.
 
     Rejected are texts that are NULL or have no letter. A text in several languages
-    stays, under the language of most of its letters.
+    stays, under the language of most of its letters. A document without an id is
+    judged like any other; its language is looked up by a hash of its text.
     """
-    found = identify_languages(docs, train_language_model(docs)).select("doc_id", "lang_pred")
-    known = found.where(F.col("lang_pred") != UNDETERMINED).distinct()
-    return docs.join(known, "doc_id").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    model = train_language_model(docs)
+
+    def with_language(rows: DataFrame, key: Column) -> DataFrame:
+        keyed = rows.withColumn("__key", key)
+        found = identify_languages(keyed, model, id_column="__key").select("__key", "lang_pred")
+        known = found.where(F.col("lang_pred") != UNDETERMINED).distinct()
+        return keyed.join(known, "__key").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+
+    return with_language(docs.where("doc_id is not null"), F.col("doc_id")).union(
+        with_language(docs.where("doc_id is null"), F.xxhash64("text"))
+    )
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,9 +47,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").select(*docs.columns)
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Documents without an id are not compared and stay.
+    """
+    kept = near_duplicates(docs.where("doc_id is not null")).where("kept").select("doc_id").distinct()
+    return docs.join(kept, "doc_id").select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -89,6 +89,14 @@ def test_pipeline_stages(spark, data_root):
     assert docs.select("bucket", "batch", "place").distinct().count() == seen[5]
 
 
+def test_documents_without_an_id_stay(spark):
+    texts = [" ".join(words(90 + i, 40)) for i in range(6)] + [None]
+    docs = frame(spark, texts).selectExpr("if(doc_id > 3, null, doc_id) doc_id", "text", "lang", "source", "n_chars")
+    for stage in (corpus_pipeline.keep_identified, corpus_pipeline.drop_near_duplicates):
+        docs = stage(spark, docs, "")
+        assert sorted(r.text for r in docs.collect()) == sorted(texts[:6])
+
+
 def test_pipeline_of_nothing(spark, tmp_path):
     empty = "doc_id long, text string, lang string, source string, n_chars long"
     spark.createDataFrame([], empty).write.parquet(f"{tmp_path}/documents.parquet")
