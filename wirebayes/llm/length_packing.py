@@ -66,6 +66,9 @@ def pack_by_length(
 ) -> DataFrame:
     """Assign every document to a length bucket and a batch.
 
+    ``token_budget`` and n_tokens are in the unit of ``length``. With ``word_count`` that is
+    words between blanks, of which a tokenizer makes more tokens, and a text without
+    blanks counts as 1; pass token counts as ``length`` for a budget in tokens.
     Adds n_tokens, bucket (from 0, shortest first), padded_to (the bucket's boundary),
     batch (from 0 within the bucket) and place (within the batch). A batch holds as
     many documents as fit ``token_budget`` when padded; a document longer than the
@@ -108,7 +111,7 @@ def pack_by_length(
 
 
 def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The length bucket and batch of every document, with its padding."""
+    """The length bucket and batch of every document, with its padding. Lengths and budget are in words."""
     documents = read_table(spark, data_dir, "documents")
     packed = pack_by_length(documents, word_count(F.col("text")))
     return packed.select(
