@@ -73,13 +73,21 @@ LABELS_SCHEMA = StructType(
     ]
 )
 
+BENCHMARK_SCHEMA = StructType([StructField("item_id", LongType(), False), StructField("text", StringType(), True)])
+
+SEARCHES_SCHEMA = StructType([StructField("search_id", LongType(), False), StructField("query", StringType(), True)])
+
 SCHEMAS = {
     "articles": ARTICLES_SCHEMA,
+    "reprints": ARTICLES_SCHEMA,
     "article_topics": ARTICLE_TOPICS_SCHEMA,
+    "topic_reviews": ARTICLE_TOPICS_SCHEMA,
     "submissions": SUBMISSIONS_SCHEMA,
     "stop_words": STOP_WORDS_SCHEMA,
     "documents": DOCUMENTS_SCHEMA,
     "labels": LABELS_SCHEMA,
+    "benchmark": BENCHMARK_SCHEMA,
+    "searches": SEARCHES_SCHEMA,
 }
 
 
