@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["articles", "article_topics", "submissions", "stop_words", "documents", "labels"]
+TABLES = ["articles", "article_topics", "submissions", "stop_words", "documents", "labels", "reprints", "topic_reviews"]
 
 
 @pytest.fixture(scope="session")

@@ -6,10 +6,12 @@ from datetime import timedelta, timezone
 
 import pytest
 
+from wirebayes.operators import naive_bayes as nb
 from wirebayes.operators.evaluate import confusion_matrix
 from wirebayes.operators.labels import EMPTY_MARKER
 from wirebayes.plans import articles, evaluation, experiments, labels, text_stats, topic_model, topic_reports
 from wirebayes.session import scratch_path
+from wirebayes.sources.lines import write_lines
 
 
 @pytest.fixture(scope="module")
@@ -170,3 +172,32 @@ def test_terms_that_explain_a_prediction(spark, data_dir):
     assert by_doc
     assert all(1 <= len(c) <= 5 and c == sorted(c, reverse=True) for c in by_doc.values())
     assert any(margin[d] > 0 for d in by_doc)
+
+
+def test_a_second_run_replaces_the_prediction_file(spark):
+    path = scratch_path(spark, "replaced")
+    for value in ("old", "new"):
+        write_lines(spark.createDataFrame([(i, f"{value} {i}") for i in range(5)], "i long, line string"), "line", ["i"], path)
+    assert read_lines(spark, path) == [f"new {i}" for i in range(5)]
+
+
+#: Made-up word counts of two classes. Both words tell the classes apart equally well: 3 / 1 = 9 / 3.
+TIED = {"one": {"low": 8, "high": 2}, "two": {"low": 2, "high": 0}}
+
+
+def tied_model(spark):
+    rows = [(label, term, n) for label, terms in TIED.items() for term, n in terms.items() if n]
+    rows += [(label, None, 1) for label in TIED]
+    return nb.fit_from_counts(spark.createDataFrame(rows, "label string, term string, n long"))
+
+
+def test_equal_contributions_are_ranked_by_term(spark):
+    docs = spark.createDataFrame([(1, ["low", "high"])], "doc_id long, tokens array<string>")
+    got = nb.explain_prediction(tied_model(spark), docs).orderBy("rank").collect()
+    assert got[0].contribution == pytest.approx(got[1].contribution, abs=1e-12)
+    assert [r.term for r in got] == ["high", "low"]
+
+
+def test_first_letter_of_a_topic(spark):
+    df = spark.createDataFrame([(" gcat",), ("G12",), ("\tgcat",), ("",)], "code string")
+    assert [r[0] for r in df.select(topic_reports.initial("code")).collect()] == ["g", "g", "g", ""]

@@ -8,7 +8,11 @@ equals nothing. Gold codes are the items of the current label line containing
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirebayes.functions.labels import select_label_set
@@ -197,3 +201,90 @@ def run_agreement(submissions: DataFrame) -> DataFrame:
         F.coalesce("n_agree", F.lit(0)).alias("n_agree"),
         safe_ratio(F.coalesce("n_agree", F.lit(0)), F.coalesce("n_both", F.lit(0))).alias("agreement"),
     )
+
+
+def verdicts_at_submission(submissions: DataFrame, label_lines: DataFrame) -> DataFrame:
+    """Each submission judged by the label line valid when it was handed in, and by today's.
+
+    Valid at a time is the highest revision issued until then, today the highest of all;
+    equal revisions go to the latest. Submissions and label lines of an article are laid
+    on one time line, along which the highest revision so far is carried: one shuffle,
+    however many revisions there are. Articles without a label line are left out.
+    """
+    lines = label_lines.select(
+        "doc_id", F.col("updated_at").alias("at"), F.struct("revision", "updated_at", "label_line").alias("line"),
+        F.lit(None).cast("struct<run_id: string, prediction: string>").alias("submission"),
+    )
+    handed_in = submissions.select("run_id", "doc_id", "submitted_at", "prediction").distinct().select(
+        "doc_id", F.col("submitted_at").alias("at"), F.lit(None).cast(lines.schema["line"].dataType).alias("line"),
+        F.struct("run_id", "prediction").alias("submission"),
+    )
+    article = Window.partitionBy("doc_id")
+    until_now = article.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    judged = (
+        lines.unionByName(handed_in)
+        .withColumn("then", F.max("line").over(until_now))
+        .withColumn("today", F.max("line").over(article))
+        .filter(F.col("submission").isNotNull() & F.col("today").isNotNull())
+    )
+    prediction = F.col("submission.prediction")
+    return judged.select(
+        "submission.run_id", "doc_id", F.col("at").alias("submitted_at"), "submission.prediction", "then.revision",
+        verdict(prediction, select_label_set("then.label_line")).alias("verdict"),
+        verdict(prediction, select_label_set("today.label_line")).alias("current_verdict"),
+    )
+
+
+def accuracy_rollup(verdicts: DataFrame) -> DataFrame:
+    """Accuracy by run, by run and feed, by run and month, and by all three.
+
+    ``verdicts`` has run_id, feed, month and verdict. ``level`` tells the subtotals from
+    groups whose feed or month is unknown: both have NULL there.
+    """
+    levels = {"run": ["run_id"], "feed": ["run_id", "feed"], "month": ["run_id", "month"], "feed_month": ["run_id", "feed", "month"]}
+    counted = verdicts.groupingSets([[F.col(c) for c in columns] for columns in levels.values()], "run_id", "feed", "month").agg(
+        F.grouping("feed").alias("all_feeds"), F.grouping("month").alias("all_months"),
+        *[F.count_if(F.col("verdict") == v).alias(name) for v, name in (("T", "n_true"), ("F", "n_false"), ("S", "n_skipped"))],
+    )
+    by_feed, by_month = F.col("all_feeds") == 0, F.col("all_months") == 0
+    level = F.when(by_feed & by_month, "feed_month").when(by_feed, "feed").when(by_month, "month").otherwise("run")
+    return counted.select(
+        level.alias("level"), "run_id", "feed", "month", "n_true", "n_false", "n_skipped",
+        safe_ratio(F.col("n_true"), F.col("n_true") + F.col("n_false")).alias("accuracy"),
+    )
+
+
+#: Times that the articles of two runs are drawn again to see how much their accuracy gap varies.
+DRAWS = 20_000
+
+
+def run_significance(verdicts: DataFrame) -> DataFrame:
+    """The accuracy gap of every two runs on the articles both were judged on, with its 95 % interval.
+
+    Drawing articles with replacement changes only how many are in favour of each run. So
+    the articles are counted first, and each draw is one multinomial number of these counts:
+    the work of drawing does not grow with the articles.
+    """
+    judged = verdicts.filter(F.col("verdict") != "S").select("doc_id", F.struct("run_id", (F.col("verdict") == "T").alias("right")).alias("run"))
+    runs = judged.groupBy("doc_id").agg(F.array_sort(F.collect_list("run")).alias("runs"))
+    pairs = F.flatten(F.transform("runs", lambda a, i: F.transform(
+        F.slice("runs", i + 2, F.size("runs")),
+        lambda b: F.struct(a["run_id"].alias("run_a"), b["run_id"].alias("run_b"),
+                           (a["right"].cast("int") - b["right"].cast("int")).alias("gain")),
+    )))
+    counted = runs.select(F.inline(pairs)).groupBy("run_a", "run_b").agg(
+        F.count("*").alias("n"), F.count_if(F.col("gain") == 1).alias("a_only"), F.count_if(F.col("gain") == -1).alias("b_only")
+    )
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = []
+            for r in rows.itertuples():
+                drawn = np.random.default_rng(0).multinomial(r.n, [r.a_only / r.n, r.b_only / r.n, 1 - (r.a_only + r.b_only) / r.n], DRAWS)
+                low, high = np.percentile((drawn[:, 0] - drawn[:, 1]) / r.n, [2.5, 97.5])
+                found.append((r.run_a, r.run_b, r.n, (r.a_only - r.b_only) / r.n, low, high, bool(low > 0 or high < 0)))
+            yield pd.DataFrame(found, columns=["run_a", "run_b", "n_articles", "gap", "low", "high", "differs"])
+
+    return counted.mapInPandas(
+        draw, "run_a string, run_b string, n_articles long, gap double, low double, high double, differs boolean"
+    )

@@ -43,6 +43,8 @@ from wirebayes.operators.common import top_per_group
 # Rounding applied to scores only when choosing the best class, so that scores
 # equal up to floating-point summation order fall to the label order.
 TIE_DECIMALS = 6
+# The same for ranks of terms and articles.
+RANK_DECIMALS = 9
 
 
 @dataclass
@@ -317,5 +319,5 @@ def explain_prediction(model: NaiveBayesModel, docs: DataFrame, k: int = 5) -> D
     contribution = F.col("m") * (log_likelihood("prediction") - log_likelihood("runner_up"))
     scored = terms.select("doc_id", "term", F.col("m").alias("occurrences"), contribution.alias("contribution"))
     return top_per_group(
-        scored, ["doc_id"], [F.col("contribution").desc(), F.col("term").asc()], k, rank_col="rank"
+        scored, ["doc_id"], [F.round("contribution", RANK_DECIMALS).desc(), F.col("term").asc()], k, rank_col="rank"
     ).select("doc_id", "term", "occurrences", "contribution", "rank")

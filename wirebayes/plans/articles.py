@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirebayes.operators import articles as art
+from wirebayes.operators import versions
 from wirebayes.plans.corpus import TopicCorpus
 from wirebayes.session import save_table, scratch_path
 
@@ -45,6 +46,16 @@ def article_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def correction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every correction of an article, in the archive or at a partner outlet, the words it removed and added."""
+    return versions.correction_changes(TopicCorpus(spark, data_dir).published_lines)
+
+
+def duplicate_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles and reprints with the same words under different ids."""
+    return versions.duplicate_articles(art.current_articles(TopicCorpus(spark, data_dir).published_lines))
+
+
 # Reference SQL (DuckDB dialect) for the delivery checks.
 BATCH_LINE_CHECK_SQL = """
 SELECT batch, n_rows, n_lines, max_line_no, max_line_no + 1 - n_lines AS missing_lines,

@@ -47,7 +47,24 @@ class TopicCorpus:
     def stop_words(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "stop_words")
 
+    @cached_property
+    def reprints(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "reprints")
+
+    @cached_property
+    def topic_reviews(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "topic_reviews")
+
+    @cached_property
+    def searches(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "searches")
+
     # -- shared views ------------------------------------------------------
+    @cached_property
+    def published_lines(self) -> DataFrame:
+        """Delivered article lines and the lines of partner outlets together."""
+        return self.articles.unionByName(self.reprints)
+
     @cached_property
     def current(self) -> DataFrame:
         """Current articles: latest version per doc_id."""

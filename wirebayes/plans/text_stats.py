@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wirebayes.functions.text import tokens as token_expr
 from wirebayes.functions.text import remove_terms
 from wirebayes.functions.time import utc_day
-from wirebayes.operators import features, stats
+from wirebayes.operators import features, phrases, stats
 from wirebayes.operators.common import top_per_group
 from wirebayes.operators import tokens as tok
 from wirebayes.plans.corpus import CORPUS_CTES, CURRENT_ARTICLES_CTE, TopicCorpus
@@ -201,6 +201,12 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.vocabulary_growth(docs.filter(F.col("published_at").isNotNull()))
 
 
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed phrases of the news: neighbouring words that occur together more often than chance explains."""
+    corpus = TopicCorpus(spark, data_dir)
+    return phrases.collocations(corpus.tokens(), corpus.stop_terms(None))
+
+
 # Reference SQL (DuckDB dialect) for the term features and word statistics.
 _TERMS_CTE = """doc_terms AS (
   SELECT d.doc_id, t.term, count(*) AS n, len(d.tokens) AS len
@@ -254,3 +260,21 @@ SELECT split, count(*) AS n_articles,
        min(CASE WHEN pos * 100 >= total * 99 THEN n END)::BIGINT AS p99,
        max(n)::BIGINT AS max_tokens, avg(n) AS mean_tokens
 FROM ranked GROUP BY split"""
+
+COLLOCATIONS_SQL = "WITH " + CORPUS_CTES + """,
+pairs AS (SELECT tokens[i] AS a, tokens[i + 1] AS b, count(*) AS n
+          FROM doc_tokens, unnest(range(1, len(tokens))) AS r(i) GROUP BY ALL),
+counted AS (
+  SELECT a, b, n::DOUBLE AS n, (sum(n) OVER (PARTITION BY a))::DOUBLE AS n_a, (sum(n) OVER (PARTITION BY b))::DOUBLE AS n_b,
+         (sum(n) OVER ())::DOUBLE AS t FROM pairs),
+scored AS (
+  SELECT a, b, n, n_a * n_b / t AS expected,
+         2 * (n * ln(n * t / (n_a * n_b))
+              + CASE WHEN n_a > n THEN (n_a - n) * ln((n_a - n) * t / (n_a * (t - n_b))) ELSE 0 END
+              + CASE WHEN n_b > n THEN (n_b - n) * ln((n_b - n) * t / ((t - n_a) * n_b)) ELSE 0 END
+              + CASE WHEN t - n_a - n_b + n > 0
+                     THEN (t - n_a - n_b + n) * ln((t - n_a - n_b + n) * t / ((t - n_a) * (t - n_b))) ELSE 0 END) AS strength
+  FROM counted)
+SELECT a AS word_a, b AS word_b, n::BIGINT AS n, expected, strength FROM scored
+WHERE n >= 2 AND n > expected AND strength >= 10.83
+  AND a NOT IN (SELECT term FROM stop_terms) AND b NOT IN (SELECT term FROM stop_terms)"""

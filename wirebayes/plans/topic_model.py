@@ -147,7 +147,8 @@ def discriminative_terms(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
         (F.col("n_all") - F.col("n") + a) / (F.lit(t_total) - tc + a * v)
     )
     scored = counts.join(totals, "term").select("label", "term", "n", weight.alias("weight"))
-    return top_per_group(scored, ["label"], [F.col("weight").desc(), F.col("term").asc()], k, rank_col="rank").select(
+    order = [F.round("weight", nb.RANK_DECIMALS).desc(), F.col("term").asc()]
+    return top_per_group(scored, ["label"], order, k, rank_col="rank").select(
         "label", "term", "n", "weight", "rank"
     )
 

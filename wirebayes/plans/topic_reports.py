@@ -5,7 +5,7 @@ Each public function takes (spark, data_dir).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wirebayes.functions.text import ascii_lower
@@ -40,7 +40,7 @@ def accuracy_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
             (1 / total).alias("posterior"),
         )
     )
-    placed = with_global_position(judged, [F.col("margin").asc_nulls_first(), F.col("doc_id")], "position")
+    placed = with_global_position(judged, [F.round("margin", nb.RANK_DECIMALS).asc_nulls_first(), F.col("doc_id")], "position")
     n_articles = placed.count()
     return (
         placed.groupBy((F.floor(LEVELS * F.col("position") / n_articles) + 1).cast("int").alias("level"))
@@ -90,14 +90,18 @@ def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def initial(code: str) -> Column:
+    """The first letter of a topic code, leading white space and case ignored."""
+    return ascii_lower(F.substring(F.regexp_replace(code, r"^\s+", ""), 1, 1))
+
+
 def subtopic_codes(article_topics: DataFrame) -> DataFrame:
     """doc_id, initial, code: the codes of each current label line that are not top-level topics."""
     code = F.explode(F.split(F.coalesce("label_line", F.lit("")), ",")).alias("code")
-    first = ascii_lower(F.substring(F.regexp_replace("code", r"^\s+", ""), 1, 1))
     return (
         current_label_lines(article_topics).select("doc_id", code)
         .filter(F.col("code").rlike(r"\S") & ~ascii_lower(F.col("code")).contains("cat"))
-        .select("doc_id", first.alias("initial"), "code")
+        .select("doc_id", initial("code").alias("initial"), "code")
     )
 
 
@@ -110,7 +114,7 @@ def classify_subtopics(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = TopicCorpus(spark, data_dir)
     tests = corpus.test_tokens()
     topics = nb.predict(fit_topic_model(corpus), tests).select(
-        "doc_id", F.col("prediction").alias("topic"), F.substring("prediction", 1, 1).alias("initial")
+        "doc_id", F.col("prediction").alias("topic"), initial("prediction").alias("initial")
     )
     examples = corpus.train_tokens().join(subtopic_codes(corpus.article_topics), "doc_id").select(
         "initial", F.col("code").alias("label"), "tokens"

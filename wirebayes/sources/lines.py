@@ -10,6 +10,8 @@ offsets (``with_global_position``), so no step runs in a single task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,9 +47,24 @@ def read_numbered_lines(spark: SparkSession, path: str, strip: bool = True) -> D
 
 
 def write_lines(df: DataFrame, column: str, order: list, path: str) -> None:
-    """Write one line per row of ``column`` in ``order`` as text part files.
+    """Write one line per row of ``column`` in ``order`` as text part files, in place of what ``path`` held.
 
     The sort is distributed (range partitioning); part files are numbered in
-    order, so concatenating them in name order gives the ordered file.
+    order, so concatenating them in name order gives the ordered file. The new
+    file takes its place only once it is complete. An earlier one is not
+    deleted but set aside, in a folder beside it named ``<path>.replaced-...``.
     """
-    df.orderBy(*order).select(F.coalesce(F.col(column), F.lit("")).alias("value")).write.mode("errorifexists").text(path)
+    new = f"{path.rstrip('/')}.new-{uuid.uuid4().hex}"
+    df.orderBy(*order).select(F.coalesce(F.col(column), F.lit("")).alias("value")).write.mode("errorifexists").text(new)
+    spark = df.sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path.rstrip("/"))
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        move(fs, target, target.suffix(f".replaced-{uuid.uuid4().hex}"))
+    move(fs, hadoop.Path(new), target)
+
+
+def move(fs, old, new) -> None:
+    if not fs.rename(old, new):
+        raise OSError(f"can't move {old} to {new}")
