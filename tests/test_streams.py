@@ -2,6 +2,8 @@
 
 import os
 import shutil
+from collections import defaultdict
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +13,8 @@ from tests.conftest import normalized
 from wirebayes.plans import articles, evaluation, labels, topic_model, topic_runs
 from wirebayes.plans.corpus import TopicCorpus
 from wirebayes.session import scratch_path
-from wirebayes.streaming import jobs
+from wirebayes.sources.tables import ARTICLES_SCHEMA
+from wirebayes.streaming import feeds, jobs
 
 ORDER = {"articles": "received_at", "article_topics": "updated_at", "submissions": "submitted_at"}
 PARTS = 4
@@ -167,3 +170,48 @@ def test_several_hundred_classes(spark):
     model = topic_model.nb.fit(docs.select("label", "tokens"))
     got = topic_model.nb.predict(model, docs.select("doc_id", "tokens")).collect()
     assert len(got) == 400 and all(r.prediction == f"c{r.doc_id}" for r in got)
+
+
+def batch_silences(rows, hours=12):
+    """(feed, since, until) of all gaps between (feed, received_at) rows, and of feeds silent at the end."""
+    times = defaultdict(set)
+    for feed, at in rows:
+        times[feed].add(at)
+    now, gap = max(at for _, at in rows), timedelta(hours=hours)
+    found = set()
+    for feed, seen in times.items():
+        after = sorted(seen)
+        if feed is not None:
+            found |= {(feed, a, b) for a, b in zip(after, after[1:]) if b - a > gap}
+            found |= {(feed, after[-1], None)} if now - after[-1] > gap else set()
+    return found
+
+
+def test_silent_feeds(spark, parts_dir):
+    table = feeds.run_silent_feeds(spark, parts_dir, scratch_path(spark, "s"), files_per_trigger=1)
+    assert len(table.batches()) == PARTS
+    expected = batch_silences([tuple(r) for r in TopicCorpus(spark, parts_dir).articles.select("feed", "received_at").collect()])
+    assert any(until is None for _, _, until in expected) and any(until for _, _, until in expected)
+    assert {tuple(r) for r in feeds.silences(table).collect()} == expected
+
+
+def test_a_silence_is_reported_while_it_lasts_and_corrected_later(spark, tmp_path):
+    """Deliveries are made up: feed a stops after the first hour, b goes on."""
+    start = datetime(2026, 1, 1)
+    state = scratch_path(spark, "s")
+    seen = []
+
+    def deliver(part, rows):
+        lines = [(1, f"x_train_{part}", i, "train", feed, None, start + timedelta(hours=h), "text") for i, (feed, h) in enumerate(rows)]
+        df = spark.createDataFrame(lines, ARTICLES_SCHEMA)
+        df.coalesce(1).write.mode("append").parquet(f"{tmp_path}/articles.parquet")
+        seen.extend((feed, start + timedelta(hours=h)) for feed, h in rows)
+        found = {tuple(r) for r in feeds.silences(feeds.run_silent_feeds(spark, str(tmp_path), state)).collect()}
+        assert found == batch_silences(seen)
+        return {(feed, (since - start).total_seconds() / 3600, until and (until - start).total_seconds() / 3600) for feed, since, until in found}
+
+    assert deliver(0, [("a", 0), ("b", 0), ("a", 1), ("b", 12)]) == set()
+    assert deliver(1, [("b", 20), (None, 30)]) == {("a", 1, None)}
+    assert deliver(2, [("a", 40)]) == {("a", 1, 40), ("b", 20, None)}
+    assert deliver(3, [("a", 20), ("a", 20)]) == {("a", 1, 20), ("a", 20, 40), ("b", 20, None)}
+    assert deliver(4, [("a", 10), ("a", 30)]) == {("b", 20, None)}

@@ -48,10 +48,11 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger
     return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
 
 
-def run_stream(rows: DataFrame, state_dir: str, each) -> None:
+def run_stream(rows: DataFrame, state_dir: str, each, output_mode: str = "append") -> None:
     """Process what is available, calling ``each(batch, batch_id)`` per micro-batch; its errors end the run."""
     query = (
         rows.writeStream.foreachBatch(each)
+        .outputMode(output_mode)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
