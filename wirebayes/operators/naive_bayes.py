@@ -39,6 +39,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirebayes.operators.common import top_per_group
+from wirebayes.session import materialize
 
 # Rounding applied to scores only when choosing the best class, so that scores
 # equal up to floating-point summation order fall to the label order.
@@ -50,13 +51,13 @@ RANK_DECIMALS = 9
 @dataclass
 class ClassSummary:
     label: str
-    n_docs: int
-    n_tokens: int
+    n_docs: float  # whole numbers, unless examples are weighted
+    n_tokens: float
 
 
 @dataclass
 class ModelSummary:
-    n_examples: int
+    n_examples: float
     vocab_size: int
     alpha: float
     classes: list[ClassSummary] = field(default_factory=list)
@@ -142,8 +143,8 @@ def fit_from_counts(
     for r in per_class:
         key = r[by] if by else None
         s = summaries.setdefault(key, ModelSummary(0, vocab.get(key, 0), float(alpha)))
-        s.classes.append(ClassSummary(r["label"], int(r["n_docs"]), int(r["n_tokens"])))
-        s.n_examples += int(r["n_docs"])
+        s.classes.append(ClassSummary(r["label"], r["n_docs"], r["n_tokens"]))
+        s.n_examples += r["n_docs"]
     _check(len(summaries) > 0, "empty training set: no example has a label")
     for key, s in summaries.items():
         _check(s.n_examples > 0, f"empty training set for model {key!r}")
@@ -185,9 +186,14 @@ def score_arrays(model: NaiveBayesModel, docs: DataFrame, alphas: list[float] |
     ``alphas``, the same counts are scored under each of these smoothing strengths, giving
     one row per document and ``alpha``; the terms are joined once for all of them.
     """
+    return score_terms(model, doc_terms(docs, model.by), alphas)
+
+
+def score_terms(model: NaiveBayesModel, terms: DataFrame, alphas: list[float] | None = None) -> DataFrame:
+    """As ``score_arrays``, for documents whose terms are counted already (see ``doc_terms``)."""
     keys = [model.by] if model.by else []
     strengths = alphas or [next(iter(model.summaries.values())).alpha]
-    joined = doc_terms(docs, model.by).join(model.term_counts.withColumnRenamed("n", "__n"), [*keys, "term"], "left")
+    joined = terms.join(model.term_counts.withColumnRenamed("n", "__n"), [*keys, "term"], "left")
     sums = [F.sum(F.col("m") * (F.log(F.col("__n") + a) - F.log(F.lit(a)))) for a in strengths]
     per_class = joined.groupBy(*keys, "doc_id", "len", "label").agg(F.array(*sums).alias("sums"))
     seen = F.map_from_entries(F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", "sums"))))
@@ -259,21 +265,21 @@ def prediction_margin(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     )
 
 
-def class_posteriors(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
-    """doc_id, label, posterior: softmax of the log scores, shifted by the best score."""
-    keys = [model.by] if model.by else []
+def posterior_arrays(scored: DataFrame) -> DataFrame:
+    """``scored`` with posteriors: array<struct<label, posterior>>, the softmax of its log scores, shifted by the best."""
     top = F.array_max(F.transform("scores", lambda s: s["score"]))
     total = F.aggregate("scores", F.lit(0.0), lambda acc, s: acc + F.exp(s["score"] - F.col("__top")))
     posts = F.transform(
         "scores",
         lambda s: F.struct(s["label"].alias("label"), (F.exp(s["score"] - F.col("__top")) / F.col("__total")).alias("posterior")),
     )
-    return (
-        score_arrays(model, docs)
-        .withColumn("__top", top)
-        .withColumn("__total", total)
-        .select(*keys, "doc_id", F.inline(posts))
-    )
+    return scored.withColumn("__top", top).withColumn("__total", total).withColumn("posteriors", posts).drop("__top", "__total")
+
+
+def class_posteriors(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
+    """doc_id, label, posterior of every document under every class."""
+    keys = [model.by] if model.by else []
+    return posterior_arrays(score_arrays(model, docs)).select(*keys, "doc_id", F.inline("posteriors"))
 
 
 def term_likelihoods(model: NaiveBayesModel) -> DataFrame:
@@ -321,3 +327,44 @@ def explain_prediction(model: NaiveBayesModel, docs: DataFrame, k: int = 5) -> D
     return top_per_group(
         scored, ["doc_id"], [F.round("contribution", RANK_DECIMALS).desc(), F.col("term").asc()], k, rank_col="rank"
     ).select("doc_id", "term", "occurrences", "contribution", "rank")
+
+
+#: Posteriors have settled when none moves by more than this in one round.
+SETTLED = 1e-6
+
+
+def fit_semi_supervised(examples: DataFrame, unlabelled: DataFrame, alpha: float = 1.0) -> NaiveBayesModel:
+    """Train on labelled examples (label, tokens) and unlabelled documents (doc_id, tokens) together.
+
+    Expectation-maximisation: each unlabelled document counts under every class with its
+    posterior under the model before, until the posteriors settle. The unlabelled terms are
+    counted once. A round moves them twice and ends in two saved tables, so neither the plan
+    nor the loss of an executor grows with the rounds. The vocabulary is that of all documents.
+    """
+    labelled = materialize(example_counts(examples).withColumn("n", F.col("n").cast("double")))
+    terms = materialize(doc_terms(unlabelled))
+    known = labelled.select("term").union(terms.select("term")).filter(F.col("term").isNotNull())
+    vocab_size = known.agg(F.count_distinct("term")).head()[0]
+
+    def model_of(counts: DataFrame) -> NaiveBayesModel:
+        model = fit_from_counts(counts, alpha, need_terms=False)
+        _check(vocab_size > 0, "empty vocabulary")
+        model.summaries[None].vocab_size = vocab_size
+        return model
+
+    model, before = model_of(labelled), None
+    while True:
+        posteriors = materialize(posterior_arrays(score_terms(model, terms)).select("doc_id", "posteriors"))
+        weighted = terms.join(posteriors, "doc_id").select("doc_id", "term", "m", F.inline("posteriors"))
+        # As in ``example_counts``, rows without a term hold the number of documents.
+        expected = weighted.filter("m > 0").select("label", "term", (F.col("m") * F.col("posterior")).alias("n")).union(
+            posteriors.select(F.inline("posteriors")).select("label", F.lit(None).cast("string").alias("term"), "posterior")
+        )
+        model = model_of(materialize(labelled.union(expected).groupBy("label", "term").agg(F.sum("n").alias("n"))))
+        if before is not None:
+            old = before.select("doc_id", F.col("posteriors").alias("old"))
+            moved = F.zip_with("posteriors", "old", lambda new, old: F.abs(new["posterior"] - old["posterior"]))
+            most = posteriors.join(old, "doc_id").agg(F.max(F.array_max(moved))).head()[0]
+        if before is not None and (most or 0.0) <= SETTLED or posteriors.isEmpty():
+            return model
+        before = posteriors

@@ -82,6 +82,15 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return nb.predict(fit_topic_model(corpus), corpus.test_tokens())
 
 
+def semi_supervised_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every test article with a model that also learns from training articles without a topic."""
+    corpus = TopicCorpus(spark, data_dir)
+    labelled = corpus.labels.filter(F.size("labels") > 0)
+    unlabelled = corpus.train_tokens().join(labelled, "doc_id", "left_anti")
+    model = nb.fit_semi_supervised(training_examples(corpus).select("label", "tokens"), unlabelled)
+    return nb.predict(model, corpus.test_tokens())
+
+
 def write_prediction_lines(corpus: TopicCorpus, predictions: DataFrame, path: str) -> None:
     """Write the prediction file: one lower-case class per line, in (batch, line_no) order of the articles."""
     placed = predictions.join(corpus.current.select("doc_id", "batch", "line_no"), "doc_id")
