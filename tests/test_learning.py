@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from wirebayes.operators import naive_bayes as nb
-from wirebayes.plans import topic_model
+from wirebayes.plans import labels, topic_model, topic_reports
 from wirebayes.plans.corpus import TopicCorpus
 
 
@@ -92,3 +92,65 @@ def test_semi_supervised_topics_of_a_whole_table(spark, data_root):
     tests = {r.doc_id: r.tokens for r in corpus.test_tokens().collect()}
     assert unlabelled
     check(topic_model.semi_supervised_topics(spark, data_dir).collect(), brute_semi_supervised(examples, unlabelled), tests)
+
+
+def mean_tempered(rows, b):
+    return sum(1 / (1 + sum(math.exp(b * x) for x in others)) for _, others in rows) / len(rows)
+
+
+def brute_exponent(rows):
+    """Halve the range of exponents until it is a point; None if no exponent or every one fits."""
+    accuracy = sum(ok for ok, _ in rows) / len(rows)
+    low, high = 0.0, 1e6
+    if not mean_tempered(rows, low) <= accuracy + 1e-12 or mean_tempered(rows, high) <= accuracy:
+        return None
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (middle, high) if mean_tempered(rows, middle) < accuracy else (low, middle)
+    return high
+
+
+def check_calibration(got, by_level):
+    by_level = by_level | {0: [r for rows in by_level.values() for r in rows]}
+    overall = brute_exponent(by_level[0])
+    assert [r.level for r in got] == sorted(by_level)
+    for r in got:
+        rows = by_level[r.level]
+        assert (r.n_articles, r.accuracy) == (len(rows), pytest.approx(sum(ok for ok, _ in rows) / len(rows)))
+        assert r.mean_posterior == pytest.approx(mean_tempered(rows, 1))
+        expected = brute_exponent(rows)
+        assert r.exponent == (None if expected is None else pytest.approx(expected, rel=1e-6, abs=1e-9))
+        assert r.tempered_posterior == (None if overall is None else pytest.approx(mean_tempered(rows, overall), abs=1e-7))
+    return {r.level: r.exponent for r in got}
+
+
+def test_calibration_equals_halving(spark):
+    """Log scores are made up: level 1 is overconfident, 2 underconfident, 3 always right, 4 worse than guessing."""
+    levels = {
+        1: [(i % 3 > 0, [-5.0 - i, -9.0]) for i in range(30)],
+        2: [(i % 10 > 0, [-0.1 * i - 0.2, -1.0]) for i in range(30)],
+        3: [(True, [-3.0, -4.0])] * 4,
+        4: [(i == 0, [-1.0, -2.0]) for i in range(5)],
+        5: [(i % 2 == 0, [0.0, -60.0 - i]) for i in range(6)],
+    }
+    rows = [(k, *r) for k, level in levels.items() for r in level]
+    found = check_calibration(
+        sorted(topic_reports.calibrate(spark.createDataFrame(rows, "level int, correct boolean, others array<double>")).collect()), levels
+    )
+    assert found[1] < 1 < found[2] and found[3] is found[4] is found[5] is None
+
+
+def test_calibration_of_a_whole_table(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    scores = defaultdict(dict)
+    for r in topic_model.score_documents(spark, data_dir).collect():
+        scores[r.doc_id][r.label] = r.score
+    margin = {r.doc_id: r for r in topic_model.prediction_margin(spark, data_dir).collect()}
+    gold = {r.doc_id: r.labels for r in labels.select_labels(spark, data_dir).collect() if r.labels}
+    order = sorted((i for i in margin if i in gold), key=lambda i: (round(margin[i].margin, 9), i))
+    by_level = defaultdict(list)
+    for at, i in enumerate(order):
+        best = margin[i].prediction
+        others = [s - scores[i][best] for label, s in scores[i].items() if label != best]
+        by_level[10 * at // len(order) + 1].append((best in gold[i], others))
+    check_calibration(sorted(topic_reports.prediction_calibration(spark, data_dir).collect()), dict(by_level))

@@ -5,7 +5,9 @@ Each public function takes (spark, data_dir).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wirebayes.functions.text import ascii_lower
@@ -15,46 +17,121 @@ from wirebayes.operators.common import safe_ratio, with_global_position
 from wirebayes.operators.labels import current_label_lines
 from wirebayes.plans.corpus import TopicCorpus
 from wirebayes.plans.topic_model import fit_topic_model
+from wirebayes.session import save_table
 
 LEVELS = 10
 #: A feed's topic mix has moved when more than this share of it differs from the labelled mix.
 MOVED_SHARE = 0.25
 
 
-def accuracy_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy of the predictions in ten levels of margin, least confident first.
+def confidence_levels(corpus: TopicCorpus) -> DataFrame:
+    """Labelled test articles with their prediction's margin and level of confidence, 1 to LEVELS, least confident first.
 
+    ``others`` holds how far each other class's log score lies below that of the prediction.
     The articles are put in order by a distributed sort; a level is a tenth of them.
     """
-    corpus = TopicCorpus(spark, data_dir)
     ranked = nb.ranked(F.col("scores"))
-    scored = nb.score_arrays(fit_topic_model(corpus), corpus.test_tokens())
-    total = F.aggregate("scores", F.lit(0.0), lambda acc, s: acc + F.exp(s["score"] - F.col("best.score")))
     judged = (
-        scored.withColumn("best", ranked[0]).withColumn("second", F.get(ranked, 1))
+        nb.score_arrays(fit_topic_model(corpus), corpus.test_tokens())
+        .withColumn("best", ranked[0])
         .join(corpus.labels.filter(F.size("labels") > 0), "doc_id")
         .select(
             "doc_id",
-            F.greatest(F.col("best.score") - F.col("second.score"), F.when(F.col("second").isNotNull(), 0.0)).alias("margin"),
+            F.greatest(F.col("best.score") - F.get(ranked, 1)["score"], F.when(F.size("scores") > 1, 0.0)).alias("margin"),
             F.array_contains("labels", F.col("best.label")).alias("correct"),
-            (1 / total).alias("posterior"),
+            F.transform(F.filter("scores", lambda s: s["label"] != F.col("best.label")), lambda s: s["score"] - F.col("best.score"))
+            .alias("others"),
         )
     )
     placed = with_global_position(judged, [F.round("margin", nb.RANK_DECIMALS).asc_nulls_first(), F.col("doc_id")], "position")
-    n_articles = placed.count()
+    return placed.withColumn("level", (F.floor(LEVELS * F.col("position") / placed.count()) + 1).cast("int"))
+
+
+def others_odds(exponent: Column | float) -> Column:
+    """The odds of all other classes together against the prediction, its posterior tempered by ``exponent``."""
+    return F.aggregate("others", F.lit(0.0), lambda so_far, below: so_far + F.exp(exponent * below))
+
+
+def accuracy_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the predictions in ten levels of margin, least confident first."""
     return (
-        placed.groupBy((F.floor(LEVELS * F.col("position") / n_articles) + 1).cast("int").alias("level"))
+        confidence_levels(TopicCorpus(spark, data_dir)).groupBy("level")
         .agg(
             F.count("*").alias("n_articles"),
             F.count_if("correct").alias("n_correct"),
             F.min("margin").alias("min_margin"),
-            F.avg("posterior").alias("mean_posterior"),
+            F.avg(1 / (1 + others_odds(1.0))).alias("mean_posterior"),
         )
         .select("level", "n_articles", "n_correct", safe_ratio(F.col("n_correct"), F.col("n_articles")).alias("accuracy"),
                 "min_margin", "mean_posterior")
     )
 
 
+def calibrate(levels: DataFrame) -> DataFrame:
+    """Per level, and over all as level 0, the exponent at which the mean tempered posterior equals the accuracy.
+
+    ``levels`` has level, correct and others. Each round is one aggregation over all articles
+    at the present exponents, one per level; Newton's method on the logarithm of the share
+    left to the other classes gives the next ones. A step that leaves the range known to
+    hold the solution halves that range instead. Only sums per level come to the driver.
+    """
+    spark = levels.sparkSession
+    levels = save_table(levels.select("level", "correct", "others"), "confidence-levels")
+
+    def sums(exponents: dict[int, float]) -> dict[int, Row]:
+        """Per level: articles, correct ones, and for its own exponent and that of level 0 the left share and its slope."""
+        own = F.element_at(F.create_map(*[F.lit(x) for pair in exponents.items() for x in pair]), F.col("level"))
+        columns = []
+        for name, b in (("own", own), ("all", F.lit(exponents[0]))):
+            odds = others_odds(b)
+            slope = F.aggregate("others", F.lit(0.0), lambda so_far, below: so_far + below * F.exp(b * below))
+            columns += [F.sum(odds / (1 + odds)).alias(name), F.sum(slope / (1 + odds) ** 2).alias(f"{name}_slope")]
+        # An exponent without limit leaves others only what ties with the prediction.
+        ties = F.size(F.filter("others", lambda below: below > -(10.0**-nb.RANK_DECIMALS)))
+        columns += [F.count("*").alias("n"), F.count_if("correct").alias("right"), F.sum(ties / (1 + ties)).alias("least")]
+        found = {r.level: r for r in levels.groupBy("level").agg(*columns).collect()}
+        whole = {c: sum(r[c] for r in found.values()) for c in ("all", "all_slope", "n", "right", "least")}
+        return found | {0: Row(**whole, own=whole["all"], own_slope=whole["all_slope"])}
+
+    every_level = dict.fromkeys(range(LEVELS + 1), 1.0)
+    first, at_zero = sums(every_level), sums(dict.fromkeys(every_level, 0.0))
+    if not first[0].n:
+        return spark.createDataFrame([], CALIBRATION)
+    # A share between what the largest and the smallest exponent leave has exactly one solution.
+    exponents = {k: 1.0 for k, r in first.items() if r.least < r.n - r.right <= at_zero[k].own * (1 + 1e-12)}
+    low, high, found, open_levels = dict.fromkeys(exponents, 0.0), dict.fromkeys(exponents, math.inf), first, set(exponents)
+    while open_levels:
+        for k in sorted(open_levels):
+            r, b, wrong = found[k], exponents[k], found[k].n - found[k].right
+            if r.own > wrong:
+                low[k] = b
+            else:
+                high[k] = b
+            step = b - math.log(r.own / wrong) * r.own / r.own_slope if r.own and r.own_slope else math.nan
+            if not low[k] < step < high[k]:
+                step = (low[k] + high[k]) / 2 if high[k] < math.inf else 2 * b
+            exponents[k] = step
+            if abs(step - b) <= 1e-12 * max(b, 1e-3) or high[k] < 1e-12:
+                open_levels.discard(k)
+        found = sums(every_level | exponents)
+    rows = [
+        (k, r.n, r.right / r.n, 1 - r.own / r.n, exponents.get(k), 1 - found[k].all / r.n if 0 in exponents else None)
+        for k, r in sorted(first.items())
+    ]
+    return spark.createDataFrame(rows, CALIBRATION)
+
+
+CALIBRATION = "level int, n_articles long, accuracy double, mean_posterior double, exponent double, tempered_posterior double"
+
+
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far posteriors must be tempered to match the accuracy at each level of confidence.
+
+    An exponent below 1 means that the posteriors are overconfident.
+    """
+    return calibrate(confidence_levels(TopicCorpus(spark, data_dir)))
+
+
 def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's monthly mix of predicted topics beside the mix of its labels.
 
