@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from wirebayes.functions.text import tokens as token_expr
 from wirebayes.functions.text import remove_terms
 from wirebayes.functions.time import utc_day
-from wirebayes.operators import features, phrases, stats
+from wirebayes.operators import bursts, features, phrases, stats
+from wirebayes.operators.articles import current_articles
 from wirebayes.operators.common import top_per_group
 from wirebayes.operators import tokens as tok
 from wirebayes.plans.corpus import CORPUS_CTES, CURRENT_ARTICLES_CTE, TopicCorpus
@@ -201,6 +202,14 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.vocabulary_growth(docs.filter(F.col("published_at").isNotNull()))
 
 
+def term_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a term was in unusually many articles and reprints."""
+    corpus = TopicCorpus(spark, data_dir)
+    terms = F.array_distinct(remove_terms(token_expr("text"), corpus.stop_terms(None)))
+    dated = current_articles(corpus.published_lines).filter(F.col("published_at").isNotNull())
+    return bursts.term_bursts(dated.select(utc_day("published_at").alias("day"), terms.alias("terms")))
+
+
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed phrases of the news: neighbouring words that occur together more often than chance explains."""
     corpus = TopicCorpus(spark, data_dir)
