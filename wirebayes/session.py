@@ -43,10 +43,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: Whether Spark deletes the shuffle files of a query once it has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def save_table(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a parquet table under the checkpoint root and read it back."""
+    """Write ``df`` as a parquet table under the checkpoint root and read it back.
+
+    The shuffle files behind it are no longer needed then and are freed at once, so a job of
+    several such steps needs the disk of its largest step, not of all together.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.parquet(path)
-
