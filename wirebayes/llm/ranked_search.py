@@ -20,7 +20,7 @@ from wirebayes.session import save_table
 from wirebayes.sources.tables import read_table
 
 #: Postings that one part of the index holds in memory.
-SHARD_POSTINGS = 2_000_000
+SHARD_POSTINGS = 800_000
 #: Documents that a block has on average, and dimensions in which their similarity is measured.
 BLOCK, DIMENSIONS = 64, 16
 #: Cells of the table in which summaries are formed, one row per block and one column per term.
