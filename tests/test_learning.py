@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from wirebayes.operators import naive_bayes as nb
+from wirebayes.operators.label_sets import predict_label_sets
 from wirebayes.plans import labels, topic_model, topic_reports
 from wirebayes.plans.corpus import TopicCorpus
 
@@ -154,3 +155,48 @@ def test_calibration_of_a_whole_table(spark, data_root):
         others = [s - scores[i][best] for label, s in scores[i].items() if label != best]
         by_level[10 * at // len(order) + 1].append((best in gold[i], others))
     check_calibration(sorted(topic_reports.prediction_calibration(spark, data_dir).collect()), dict(by_level))
+
+
+def brute_label_sets(training, tests):
+    """``training``: (set of labels, tokens). One pair of models per label, scored token by token."""
+    v = len({w for _, words in training for w in words})
+    found = {}
+    for i, words in tests.items():
+        gaps = {}
+        for label in set().union(*(s for s, _ in training)):
+            score = {}
+            for side in (True, False):
+                docs = [t for s, t in training if (label in s) == side]
+                n, counts = len(docs), Counter(w for t in docs for w in t)
+                if n:
+                    score[side] = math.log(n / len(training)) + sum(math.log((counts[w] + 1) / (counts.total() + v)) for w in words)
+            gaps[label] = score[True] - score[False] if len(score) == 2 else None
+        given = {c: g for c, g in gaps.items() if g is None or round(g, 9) > 0}
+        nearest = min(gaps, key=lambda c: (-round(gaps[c] or 0, 9), c))
+        found.update({(i, c): g for c, g in (given or {nearest: gaps[nearest]}).items()})
+    return found
+
+
+def test_label_sets(spark):
+    """Word counts are made up. In the second table every document has label x."""
+    tests = {1: ["a", "a"], 2: ["b", "c"], 3: [], 4: ["new", "a", "c"]}
+    docs = spark.createDataFrame(list(tests.items()), "doc_id long, tokens array<string>")
+    one = [({"x"}, ["a", "a", "b"]), ({"x", "y"}, ["a", "c"]), ({"z"}, ["b", "b", "c"]), ({"y"}, []), ({"z"}, ["d"])]
+    for training in (one, [(s | {"x"}, t) for s, t in one]):
+        df = spark.createDataFrame([(sorted(s) * 2, t) for s, t in training], "labels array<string>, tokens array<string>")
+        got = {(r.doc_id, r.label): r.gap for r in predict_label_sets(df, docs).collect()}
+        expected = brute_label_sets(training, tests)
+        assert got == {k: None if g is None else pytest.approx(g) for k, g in expected.items()}
+
+
+def test_topic_sets_of_a_whole_table(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    corpus = TopicCorpus(spark, data_dir)
+    gold = {r.doc_id: set(r.labels) for r in corpus.labels.collect() if r.labels}
+    training = [(gold[r.doc_id], r.tokens) for r in corpus.train_tokens().collect() if r.doc_id in gold]
+    tests = {r.doc_id: r.tokens for r in corpus.test_tokens().collect()}
+    some = dict(sorted(tests.items())[:25])
+    got = topic_model.predict_topic_sets(spark, data_dir).collect()
+    assert {r.doc_id for r in got} == set(tests)
+    expected = brute_label_sets(training, some)
+    assert {(r.doc_id, r.label): r.gap for r in got if r.doc_id in some} == {k: pytest.approx(g, abs=1e-6) for k, g in expected.items()}

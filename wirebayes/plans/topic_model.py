@@ -15,6 +15,7 @@ from wirebayes.functions.text import ascii_lower
 from wirebayes.operators import features
 from wirebayes.operators import naive_bayes as nb
 from wirebayes.operators.common import top_per_group
+from wirebayes.operators.label_sets import predict_label_sets
 from wirebayes.plans.corpus import CORPUS_CTES, TopicCorpus
 from wirebayes.session import save_table, scratch_path
 from wirebayes.sources.lines import read_numbered_lines as number_lines
@@ -91,6 +92,13 @@ def semi_supervised_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return nb.predict(model, corpus.test_tokens())
 
 
+def predict_topic_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All topics that each test article deals with, and how clearly."""
+    corpus = TopicCorpus(spark, data_dir)
+    training = corpus.train_tokens().join(corpus.labels.filter(F.size("labels") > 0), "doc_id")
+    return predict_label_sets(training.select("labels", "tokens"), corpus.test_tokens())
+
+
 def write_prediction_lines(corpus: TopicCorpus, predictions: DataFrame, path: str) -> None:
     """Write the prediction file: one lower-case class per line, in (batch, line_no) order of the articles."""
     placed = predictions.join(corpus.current.select("doc_id", "batch", "line_no"), "doc_id")
