@@ -66,7 +66,7 @@ class Shard:
         """
         if term not in self.blocks:
             documents = self.listed[self.lists[term] : self.lists[term + 1]]
-            centres = documents[:: BLOCK]
+            centres = documents[::BLOCK]
             block = np.concatenate([
                 np.argmax(self.place[documents[i : i + 4096]] @ self.place[centres].T, axis=1)
                 for i in range(0, len(documents), 4096)
@@ -118,8 +118,8 @@ class Shard:
             if len(found):
                 seen[found] = True
                 ids, scores = np.append(ids, self.ids[found]), np.append(scores, self.scores(found, weights))
-                order_ = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[order_], scores[order_]
+                first = np.lexsort((ids, -scores))[:k]
+                ids, scores = ids[first], scores[first]
         return ids, scores
 
 
