@@ -6,15 +6,16 @@ and returns a DataFrame that is written as Parquet and read again by the next.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirebayes.llm.language_id import UNDETERMINED, identify_languages, train_language_model
-from wirebayes.llm.length_packing import pack_by_length, word_count
+from wirebayes.llm.length_packing import pack_by_length
 from wirebayes.llm.line_dedup import remove_repeated_lines
 from wirebayes.llm.near_dedup import near_duplicates
 from wirebayes.llm.source_mixing import mix_sources
-from wirebayes.session import scratch_path
+from wirebayes.llm.token_attribution import default_ranks, with_token_count
+from wirebayes.session import save_table, scratch_path
 from wirebayes.sources.tables import read_table
 
 #: Rows of one file that stay together when documents are packed in stored order.
@@ -25,20 +26,13 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     """Drop documents without a language; replace ``lang`` by the language found in the text.
 
     Rejected are texts that are NULL or have no letter. A text in several languages
-    stays, under the language of most of its letters. A document without an id is
-    judged like any other; its language is looked up by a hash of its text.
+    stays, under the language of most of its letters. Rows are judged one by one, so
+    those without an id or with the id of another are treated like any other.
     """
-    model = train_language_model(docs)
-
-    def with_language(rows: DataFrame, key: Column) -> DataFrame:
-        keyed = rows.withColumn("__key", key)
-        found = identify_languages(keyed, model, id_column="__key").select("__key", "lang_pred")
-        known = found.where(F.col("lang_pred") != UNDETERMINED).distinct()
-        return keyed.join(known, "__key").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
-
-    return with_language(docs.where("doc_id is not null"), F.col("doc_id")).union(
-        with_language(docs.where("doc_id is null"), F.xxhash64("text"))
-    )
+    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    found = identify_languages(rows, train_language_model(docs), columns=["row"])
+    known = found.where(F.col("lang_pred") != UNDETERMINED)
+    return known.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -66,10 +60,11 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def pack_in_stored_order(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Batches of documents of similar length, filled in stored order, so each batch follows the source mix."""
+    """Batches of documents of similar length in tokens, filled in stored order, so each batch follows the source mix."""
     placed = docs.select("doc_id", "source", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
     piece = F.struct("file", F.floor(F.col("row") / PIECE_ROWS))
-    return pack_by_length(placed, word_count(F.col("text")), order=(piece, [F.col("row")])).drop("file", "row", "text")
+    counted = save_table(with_token_count(placed, default_ranks()), "token-counts")
+    return pack_by_length(counted, F.col("n_tokens"), order=(piece, [F.col("row")])).drop("file", "row")
 
 
 STAGES = [

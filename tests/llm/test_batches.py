@@ -7,6 +7,7 @@ from collections import Counter
 import corpus_pipeline
 from tests.llm.samples import frame, odd_texts, words
 from wirebayes.llm import length_packing, source_mixing
+from wirebayes.llm.token_attribution import default_ranks, encoder, with_token_count
 from wirebayes.session import scratch_path
 
 
@@ -56,20 +57,36 @@ def test_boundaries_are_optimal():
 
 
 def test_batches_fit_the_budget(spark):
-    df = frame(spark, odd_texts() + [" ".join(words(i, i % 70)) for i in range(200)])
-    count = length_packing.word_count(df.text)
-    got = length_packing.pack_by_length(df, count, token_budget=500, n_buckets=5).collect()
-    assert len(got) == 215
+    texts = odd_texts() + [" ".join(words(i, i % 70)) for i in range(200)] + ["東京都の天気は晴れです。" * (1 + i) for i in range(5)]
+    with open(default_ranks(), "rb") as f:
+        encoding, _ = encoder(f.read())
+    tokens = {i: len(encoding.encode_ordinary(t or "")) for i, t in enumerate(texts, 1)}
+    df = with_token_count(frame(spark, texts), default_ranks())
+    got = length_packing.pack_by_length(df, df.n_tokens, token_budget=500, n_buckets=5).collect()
+    assert {r.doc_id: r.n_tokens for r in got} == tokens
     batches = Counter((r.bucket, r.batch) for r in got)
     bound = {r.bucket: r.padded_to for r in got}
     for r in got:
-        assert r.n_tokens <= r.padded_to and r.n_tokens == len((r.text or "").split())
+        assert r.n_tokens <= r.padded_to
         assert r.place < batches[r.bucket, r.batch]
     assert all(n == 1 or n * bound[b] <= 500 for (b, _), n in batches.items())
-    assert len({(r.bucket, r.batch, r.place) for r in got}) == 215
-    assert length_packing.pack_by_length(df.limit(0), count).count() == 0
+    assert len({(r.bucket, r.batch, r.place) for r in got}) == len(got) == len(texts)
+    assert length_packing.pack_by_length(df.limit(0), df.n_tokens).count() == 0
 
 
+def test_batches_of_whole_table(spark, data_root):
+    folder = f"{data_root}/odd"
+    got = length_packing.packed_batches(spark, folder).collect()
+    assert len(got) == spark.read.parquet(f"{folder}/documents.parquet").count()
+    batches = Counter((r.bucket, r.batch) for r in got)
+    assert all(batches[r.bucket, r.batch] * r.padded_to <= 16_384 for r in got if batches[r.bucket, r.batch] > 1)
+
+
+def test_documents_that_share_an_id_keep_their_own_language(spark):
+    texts = ["быстрый текст и ждёт слово " * 9, "quick text here waits for words " * 9]
+    docs = frame(spark, texts).selectExpr("1L doc_id", "text", "if(doc_id = 1, 'ru', 'en') lang", "source", "n_chars")
+    got = corpus_pipeline.keep_identified(spark, docs, "").collect()
+    assert sorted((r.lang, r.text) for r in got) == sorted(zip(["ru", "en"], texts))
 
 
 def test_pipeline_stages(spark, data_root):

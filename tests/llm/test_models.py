@@ -58,9 +58,9 @@ def test_best_path_is_optimal():
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    labelled = toxicity.with_category_labels(documents.join(labels, "doc_id")).cache()
-    chain = toxicity.train_toxicity_chain(labelled.where("doc_id % 4 <> 0"), ["insult", "contempt", "toxic"])
+    labels = spark.read.parquet(f"{folder}/labels.parquet").selectExpr("doc_id", "1 - quality low_quality", "toxic")
+    labelled = documents.join(labels, "doc_id").cache()
+    chain = toxicity.train_toxicity_chain(labelled.where("doc_id % 4 <> 0"), ["low_quality", "toxic"])
     test = labelled.where("doc_id % 4 = 0")
     scored = toxicity.score_toxicity(test, chain).selectExpr("doc_id", "toxic >= 0.5 said").join(test, "doc_id")
     n = {(r.said, r.toxic): r["count"] for r in scored.groupBy("said", "toxic").count().collect()}
@@ -72,16 +72,30 @@ def test_toxicity_on_held_out_documents(spark, data_root):
 def test_toxicity_of_odd_rows(spark):
     # Made-up insults, so that the models have something to learn.
     texts = [" ".join(words(i, 20) + ["idiot", "scum"] * (i % 2)) for i in range(60)]
-    df = frame(spark, texts).selectExpr("doc_id", "text", "cast(doc_id % 2 = 0 as int) toxic")
-    chain = toxicity.train_toxicity_chain(toxicity.with_category_labels(df), ["insult", "toxic"])
+    df = frame(spark, texts).selectExpr("doc_id", "text", "int(doc_id % 2 = 0) toxic", "if(doc_id > 50, null, int(doc_id % 2 = 0)) insult")
+    chain = toxicity.train_toxicity_chain(df, ["insult", "toxic"])
     got = toxicity.score_toxicity(frame(spark, ["you idiot", None, "", "12 !", "fine words"]), chain).orderBy("doc_id").collect()
     assert got[0].toxic > 0.5 and got[0].insult > 0.5
     assert all(r.toxic == 0 and r.insult == 0 for r in got[1:4])
     assert got[4].toxic < 0.5
-    empty = toxicity.train_toxicity_chain(toxicity.with_category_labels(df).limit(0), ["insult", "toxic"])
+    empty = toxicity.train_toxicity_chain(df.limit(0), ["insult", "toxic"])
     assert toxicity.score_toxicity(df.limit(0), empty).count() == 0
 
 
+def test_probabilities_for_later_models_are_out_of_fold():
+    """A document's own label has no influence on the probability that later models see, those of other folds have."""
+    rng = np.random.default_rng(4)
+    rows, features = np.repeat(np.arange(12), 5), rng.integers(1, 20, 60)
+    y = (np.arange(12) % 4 < 2).astype(float)
+    fit = lambda y: toxicity.out_of_fold(rows, features, np.zeros((12, 0)), y, 20, 3)
+    before = fit(y)
+    for i in range(12):
+        flipped = fit(np.where(np.arange(12) == i, 1 - y, y))
+        same_fold = np.arange(12) % 3 == i % 3
+        assert np.array_equal(flipped[same_fold], before[same_fold])
+        assert not np.allclose(flipped[~same_fold], before[~same_fold])
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

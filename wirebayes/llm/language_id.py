@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wirebayes.sources.tables import read_table
 
@@ -27,10 +28,8 @@ SCRIPTS = [
 ]
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 PART_CHARACTERS = 500_000
-DETECT_SCHEMA = (
-    "id long, lang_pred string, score double, "
-    "spans array<struct<char_start: long, char_end: long, lang: string>>"
-)
+DETECT_SCHEMA = "lang_pred string, score double, spans array<struct<char_start: long, char_end: long, lang: string>>"
+SPANS = pa.list_(pa.struct([("char_start", pa.int64()), ("char_end", pa.int64()), ("lang", pa.string())]))
 
 
 @dataclass
@@ -171,43 +170,42 @@ def train_language_model(
 
     Learns from ``max_documents`` documents at most, chosen evenly by the hash of their
     id. Rows without text or language are ignored. The counts are summed on the
-    executors; the driver receives one array per language and task.
+    executors; the driver receives at most one number per language and feature.
     """
     known = labelled.where(F.col(text_column).isNotNull() & F.col(lang_column).isNotNull())
     share = min(1.0, max_documents / max(1, known.select(id_column).count()))
     sample = known.where(F.pmod(F.xxhash64(F.col(id_column), F.lit(9)), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang in batch.column(1).unique().to_pylist():
                 rows = pa.compute.equal(batch.column(1), lang)
                 for texts in in_parts(batch.column(0).filter(rows).to_pylist()):
                     features, first, _, start, end, script = words_of(texts)
-                    grams, scripts = totals.setdefault(
-                        lang, (np.zeros(N_FEATURES, dtype=np.int64), np.zeros(len(SCRIPT_NAMES), dtype=np.int64))
-                    )
-                    grams += np.bincount(features, minlength=N_FEATURES)
-                    scripts += np.bincount(script, weights=end - start, minlength=len(scripts)).astype(np.int64)
-        for lang, (grams, scripts) in totals.items():
-            yield pa.RecordBatch.from_pydict({"lang": [lang], "grams": [grams.tobytes()], "scripts": [scripts.tobytes()]})
-
-    rows = (
+                    total = totals.setdefault(lang, np.zeros(N_FEATURES + len(SCRIPT_NAMES), dtype=np.int64))
+                    total[:N_FEATURES] += np.bincount(features, minlength=N_FEATURES)
+                    letters = np.bincount(script, weights=end - start, minlength=len(SCRIPT_NAMES))
+                    total[N_FEATURES:] += letters.astype(np.int64)
+        for lang, total in totals.items():
+            found = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(total[found])], ["lang", "feature", "n"]
+            )
+
+    # Features are the trigrams, then the letters in each script.
+    summed = (
         sample.select(text_column, lang_column)
-        .coalesce(32)
-        .mapInArrow(count, "lang string, grams binary, scripts binary")
-        .toLocalIterator()
+        .mapInArrow(count, "lang string, feature long, n long")
+        .groupBy("lang", "feature")
+        .agg(F.sum("n").alias("n"))
+        .toArrow()
     )
-    grams: dict[str, np.ndarray] = {}
-    scripts: dict[str, np.ndarray] = {}
-    for r in rows:
-        grams[r.lang] = grams.get(r.lang, 0) + np.frombuffer(r.grams, dtype=np.int64)
-        scripts[r.lang] = scripts.get(r.lang, 0) + np.frombuffer(r.scripts, dtype=np.int64)
-    languages = sorted(grams)
-    if not languages:
-        return LanguageModel([], np.zeros((N_FEATURES, 0), np.float32), np.zeros((len(SCRIPT_NAMES), 0), bool))
-    counts = np.stack([grams[x] for x in languages], axis=1) + 0.5
-    used = np.stack([scripts[x] for x in languages], axis=1)
+    languages = sorted(summed["lang"].unique().to_pylist())
+    totals = np.zeros((N_FEATURES + len(SCRIPT_NAMES), len(languages)), dtype=np.int64)
+    lang = pa.compute.index_in(summed["lang"], pa.array(languages, pa.string())).to_numpy()
+    totals[summed["feature"].to_numpy(), lang] = summed["n"].to_numpy()
+    counts, used = totals[:N_FEATURES] + 0.5, totals[N_FEATURES:]
     return LanguageModel(
         languages,
         np.log(counts / counts.sum(axis=0)).astype(np.float32),
@@ -219,12 +217,12 @@ def identify_languages(
     documents: DataFrame,
     model: LanguageModel,
     switch_penalty: float = 30.0,
-    id_column: str = "doc_id",
+    columns: Sequence[str] = ("doc_id",),
     text_column: str = "text",
 ) -> DataFrame:
     """The language of every document and of the spans within it.
 
-    Returns id, lang_pred, score and spans (char_start, char_end, lang). Each word may
+    Returns ``columns`` as they are, lang_pred, score and spans (char_start, char_end, lang). Each word may
     only be in a language that uses its script. The labels of a document's words
     maximise the sum of word scores less ``switch_penalty`` (a difference of natural
     log likelihoods) per change of language. lang_pred is the language of most letters,
@@ -234,21 +232,17 @@ def identify_languages(
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema(
-            [("id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64()),
-             ("spans", pa.list_(pa.struct([("char_start", pa.int64()), ("char_end", pa.int64()), ("lang", pa.string())])))]
-        )
         for batch in batches:
             at = 0
-            for texts in in_parts([t or "" for t in batch.column(1).to_pylist()]):
+            for texts in in_parts([t or "" for t in batch.column(0).to_pylist()]):
                 langs, scores, spans = zip(*detect(texts, shared.value, switch_penalty))
-                ids = batch.column(0).slice(at, len(texts))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(langs), pa.array(scores), pa.array(spans, schema.field("spans").type)], schema=schema
-                )
+                same = [c.slice(at, len(texts)) for c in batch.columns[1:]]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(langs), pa.array(scores), pa.array(spans, SPANS)], schema.names)
                 at += len(texts)
 
-    return documents.select(id_column, text_column).mapInArrow(label, DETECT_SCHEMA).withColumnRenamed("id", id_column)
+    kept = documents.select(*columns)
+    schema = StructType([*kept.schema.fields, *StructType.fromDDL(DETECT_SCHEMA).fields])
+    return documents.select(F.col(text_column).alias("__text"), *columns).mapInArrow(label, schema)
 
 
 def held_out(id_column: str = "doc_id"):

@@ -7,15 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirebayes.llm.ranks import hash_pieces, with_group_position
+from wirebayes.llm.token_attribution import default_ranks, with_token_count
+from wirebayes.session import save_table
 from wirebayes.sources.tables import read_table
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
-
-def word_count(text: Column) -> Column:
-    """Number of words in a text; 0 for NULL."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-
 
 def length_bin(length: Column) -> Column:
     """The length rounded down to nine significant bits, so any corpus has a few thousand bins at most."""
@@ -66,9 +61,8 @@ def pack_by_length(
 ) -> DataFrame:
     """Assign every document to a length bucket and a batch.
 
-    ``token_budget`` and n_tokens are in the unit of ``length``. With ``word_count`` that is
-    words between blanks, of which a tokenizer makes more tokens, and a text without
-    blanks counts as 1; pass token counts as ``length`` for a budget in tokens.
+    ``length`` is the number of tokens of a document. It is read several times, so a count
+    that a tokenizer makes should be stored first, as ``packed_batches`` does.
     Adds n_tokens, bucket (from 0, shortest first), padded_to (the bucket's boundary),
     batch (from 0 within the bucket) and place (within the batch). A batch holds as
     many documents as fit ``token_budget`` when padded; a document longer than the
@@ -110,10 +104,11 @@ def pack_by_length(
     )
 
 
-def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The length bucket and batch of every document, with its padding. Lengths and budget are in words."""
-    documents = read_table(spark, data_dir, "documents")
-    packed = pack_by_length(documents, word_count(F.col("text")))
+def packed_batches(spark: SparkSession, data_dir: str, rank_path: str | None = None) -> DataFrame:
+    """The length bucket and batch of every document, with its padding, in tokens. Each text is encoded once."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    counted = save_table(with_token_count(documents, rank_path or default_ranks()), "token-counts")
+    packed = pack_by_length(counted, F.col("n_tokens"))
     return packed.select(
         "doc_id", "n_tokens", "bucket", "padded_to", "batch", "place",
         (F.col("padded_to") - F.col("n_tokens")).alias("padding"),

@@ -10,6 +10,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from wirebayes.sources.tables import read_table
 
@@ -106,7 +108,30 @@ def attribute_tokens(
     return counted.withColumnRenamed("id", id_column)
 
 
+def with_token_count(documents: DataFrame, rank_path: str, text_column: str = "text") -> DataFrame:
+    """``documents`` with n_tokens, the tokens of the whole text, in place of the text.
+
+    A NULL text has no tokens. An n_tokens column that ``documents`` already has is replaced.
+    """
+    with open(rank_path, "rb") as f:
+        ranks = documents.sparkSession.sparkContext.broadcast(f.read())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding, _ = encoder(ranks.value)
+        for batch in batches:
+            sizes = [len(encoding.encode_ordinary(t.as_py() or "")) for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(sizes, pa.int64())], schema.names)
+
+    others = documents.drop(text_column, "n_tokens")
+    schema = StructType([*others.schema.fields]).add("n_tokens", LongType())
+    return documents.select(F.col(text_column).alias("__text"), *others.columns).mapInArrow(count, schema)
+
+
+def default_ranks() -> str:
+    """The byte-level rank file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def section_token_counts(spark: SparkSession, data_dir: str, rank_path: str | None = None) -> DataFrame:
     """Byte-level BPE tokens of every line of every document."""
-    rank_path = rank_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return attribute_tokens(read_table(spark, data_dir, "documents"), rank_path)
+    return attribute_tokens(read_table(spark, data_dir, "documents"), rank_path or default_ranks())

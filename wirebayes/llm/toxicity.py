@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirebayes.llm.language_id import character_table, in_parts
@@ -15,9 +15,6 @@ from wirebayes.sources.tables import read_table
 
 HASH_BITS = 22
 PREFIXES = (4, 5)
-#: Words that tell the category of a document known to be toxic.
-INSULTS = ["clown", "idiot", "loser", "moron", "scum"]
-CONTEMPT = ["disgusting", "pathetic", "stupid", "trash", "worthless"]
 
 
 @dataclass
@@ -86,6 +83,16 @@ def fit_linear(rows: np.ndarray, features: np.ndarray, dense: np.ndarray, y: np.
     return weights
 
 
+def out_of_fold(rows: np.ndarray, features: np.ndarray, dense: np.ndarray, y: np.ndarray, n_weights: int, n_folds: int) -> np.ndarray:
+    """The probability of each row by a model fitted without the fold that the row is in."""
+    fold = np.arange(len(y)) % n_folds
+    out = np.zeros(len(y))
+    for f in range(n_folds):
+        weights = fit_linear(rows, features, dense, np.where(fold == f, np.nan, y), n_weights)
+        out = np.where(fold == f, linear(weights, rows, features, len(y), dense), out)
+    return out
+
+
 def train_toxicity_chain(
     labelled: DataFrame,
     categories: Sequence[str],
@@ -115,15 +122,18 @@ def train_toxicity_chain(
                 bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
                 features = features.astype(np.int32)
                 packed = [features[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(packed), batch.column(1).slice(at, len(texts))], ["features", "y"])
+                same = [c.slice(at, len(texts)) for c in batch.columns[1:]]
+                yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), *same], ["features", "id", "y"])
                 at += len(texts)
 
     labels = F.array(*[F.col(c).cast("double") for c in categories])
-    docs = list(sample.select(text_column, labels.alias("y")).mapInArrow(extract, "features binary, y array<double>").toLocalIterator())
-    n = len(docs)
-    hashed = np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(d.features, dtype=np.int32) for d in docs)])
-    rows = np.repeat(np.arange(n, dtype=np.int32), [len(d.features) // 4 for d in docs])
-    y = np.array([[np.nan if v is None else v for v in d.y] for d in docs], dtype=np.float64).reshape(n, len(categories))
+    texts = sample.select(text_column, F.col(id_column).cast("string").alias("id"), labels.alias("y"))
+    # In the order of their ids, so that the folds are the same in every run.
+    docs = texts.mapInArrow(extract, "features binary, id string, y array<double>").toArrow().sort_by("id")
+    n, packed = len(docs), docs["features"].to_pylist()
+    hashed = np.frombuffer(b"".join(packed), dtype=np.int32)
+    rows = np.repeat(np.arange(n, dtype=np.int32), [len(p) // 4 for p in packed])
+    y = np.array(docs["y"].to_pylist(), dtype=np.float64).reshape(n, len(categories))
 
     # Features that best tell a category's documents from others, by how far their rates differ.
     chosen = []
@@ -139,16 +149,12 @@ def train_toxicity_chain(
     used = slots[hashed] > 0
     rows, features = rows[used], slots[hashed[used]].astype(np.int64)
 
-    fold = np.arange(n) % n_folds
     earlier = np.zeros((n, 0))
     weights = []
     for j in range(len(categories)):
-        out_of_fold = np.zeros(n)
-        for f in range(n_folds):
-            w = fit_linear(rows, features, earlier, np.where(fold == f, np.nan, y[:, j]), len(chosen) + 1)
-            out_of_fold = np.where(fold == f, linear(w, rows, features, n, earlier), out_of_fold)
         weights.append(fit_linear(rows, features, earlier, y[:, j], len(chosen) + 1))
-        earlier = np.column_stack([earlier, out_of_fold])
+        unseen = out_of_fold(rows, features, earlier, y[:, j], len(chosen) + 1, n_folds)
+        earlier = np.column_stack([earlier, unseen])
     return ToxicityChain(list(categories), slots, weights)
 
 
@@ -187,29 +193,12 @@ def score_toxicity(
     return scored.toDF(id_column, *chain.categories)
 
 
-def contains_word(text: Column, words: list[str]) -> Column:
-    return text.rlike(r"(?i)\b(?:" + "|".join(words) + r")\b")
-
-
-def with_category_labels(labelled: DataFrame) -> DataFrame:
-    """Add insult and contempt to documents labelled toxic or not.
-
-    Documents that are not toxic are in neither category. A toxic document with words
-    of one category only is not in the other; one with none of the words, such as a
-    text in another language, is unknown (NULL).
-    """
-    insult, contempt = contains_word(F.col("text"), INSULTS), contains_word(F.col("text"), CONTEMPT)
-    telling = (F.col("toxic") == 0) | insult | contempt
-    return labelled.withColumn("insult", F.when(telling, ((F.col("toxic") == 1) & insult).cast("int"))).withColumn(
-        "contempt", F.when(telling, ((F.col("toxic") == 1) & contempt).cast("int"))
-    )
-
-
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document: insult, contempt, then toxic overall, with the verdict at 0.5."""
+    """Toxicity of every document, with the verdict at 0.5. The chain judges low quality first, then toxicity."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").where("toxic is not null").select("doc_id", "toxic")
-    chain = train_toxicity_chain(with_category_labels(documents.join(labels, "doc_id")), ["insult", "contempt", "toxic"])
+    labels = read_table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    labelled = documents.join(labels.where("toxic is not null"), "doc_id")
+    chain = train_toxicity_chain(labelled, ["low_quality", "toxic"])
     return score_toxicity(documents, chain).select(
-        "doc_id", (F.col("toxic") >= 0.5).alias("is_toxic"), F.col("toxic").alias("score"), "insult", "contempt"
+        "doc_id", (F.col("toxic") >= 0.5).alias("is_toxic"), F.col("toxic").alias("score"), "low_quality"
     )
