@@ -4,12 +4,14 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.conftest import duck, normalized
 from tests.llm.samples import frame, odd_texts, words
 from wirebayes.llm import exact_dedup, line_dedup, near_dedup, repeated_spans
 from wirebayes.llm.components import connected_components
+from wirebayes.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -226,3 +228,23 @@ def test_lines_of_few_words_match_brute_force(spark):
     df = frame(spark, [" ".join(line) for line in lines])
     removed = {r.doc_id for r in line_dedup.repeated_lines(df, block_lines=10).collect()}
     assert removed == {i + 1 for i, r in enumerate(root) if r != i}
+
+
+def test_line_words_are_not_kept(spark):
+    """Only where each line stands is stored in the end, not the words that were compared."""
+    def tables():
+        root = spark._jvm.org.apache.hadoop.fs.Path(checkpoint_root(spark))
+        files = root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)
+        return {f.getPath().toString() for f in files if "-lines-" in f.getPath().getName()}
+
+    before, line = tables(), " ".join(words(30, 300))
+    assert line_dedup.repeated_lines(frame(spark, [line, line + " more", "another line"])).count() == 1
+    assert tables() == before
+
+
+def test_lines_of_several_blocks_are_compared_once(monkeypatch):
+    lines = [np.arange(i, i + 40, dtype=np.uint16).tobytes() for i in (0, 1, 500, 502)]
+    tried, within_edits = [], line_dedup.within_edits
+    monkeypatch.setattr(line_dedup, "within_edits", lambda *a: tried.append(a) or within_edits(*a))
+    links = line_dedup.crowd_links([1, 2, 3, 4], lines, [np.arange(4), np.arange(4), np.array([0, 1])], 0.8)
+    assert sorted(links) == [(1, 2), (3, 4)] and len(tried) == 2
