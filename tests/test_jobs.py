@@ -76,3 +76,12 @@ def test_model_laws(spark, data_dir):
     margin = topic_model.prediction_margin(spark, data_dir)
     assert margin.filter(F.col("margin") < 0).count() == 0
     same(margin.select("doc_id", "prediction"), topic_model.classify_topics(spark, data_dir))
+
+
+def test_neighbours_of_several_rounds(spark, monkeypatch):
+    """Queries are sent to the candidates a few blocks at a time; each finds its neighbours in one of the rounds."""
+    monkeypatch.setattr(similarity, "BLOCKS_AT_ONCE", 1)
+    monkeypatch.setattr(similarity, "QUERY_BLOCK", 3)
+    vectors = spark.createDataFrame([(i, f"t{i % 5}", 1.0) for i in range(40)], "doc_id long, term string, w double")
+    got = similarity.nearest_neighbours(vectors, vectors.where("doc_id < 10"), vectors.where("doc_id >= 10"), 2).collect()
+    assert {(r.doc_id, r["rank"], r.neighbour_id) for r in got} == {(i, k, i % 5 + 5 + 5 * k) for i in range(10) for k in (1, 2)}
