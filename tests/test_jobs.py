@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import normalized
+from wirebayes.operators import features
 from wirebayes.operators.features import unit_vectors
 from wirebayes.plans import articles, similarity, text_stats, topic_model, topic_runs
 from wirebayes.plans.corpus import TopicCorpus
@@ -85,3 +86,13 @@ def test_neighbours_of_several_rounds(spark, monkeypatch):
     vectors = spark.createDataFrame([(i, f"t{i % 5}", 1.0) for i in range(40)], "doc_id long, term string, w double")
     got = similarity.nearest_neighbours(vectors, vectors.where("doc_id < 10"), vectors.where("doc_id >= 10"), 2).collect()
     assert {(r.doc_id, r["rank"], r.neighbour_id) for r in got} == {(i, k, i % 5 + 5 + 5 * k) for i in range(10) for k in (1, 2)}
+
+
+@pytest.mark.parametrize("count", [features.term_counts, features.term_frequency])
+def test_terms_are_counted_within_each_article(spark, capsys, count):
+    """No table of all articles' terms is built in memory."""
+    docs = spark.createDataFrame([(1, ["b", "a", "b"]), (2, [])], "doc_id long, tokens array<string>")
+    counted = count(docs)
+    assert {r.term for r in counted.collect() if r.doc_id == 1} == {"a", "b"}
+    counted.explain()
+    assert "Aggregate" not in capsys.readouterr().out

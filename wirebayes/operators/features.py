@@ -8,8 +8,10 @@ IDF is ln(N / df), natural log, unsmoothed; nothing is vector-normalised.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirebayes.operators.common import top_per_group, with_global_position
@@ -20,15 +22,36 @@ def document_lengths(token_sets: DataFrame) -> DataFrame:
     return token_sets.select("doc_id", F.size("tokens").cast("bigint").alias("n_tokens"))
 
 
+def counted_terms(tokens: str) -> Column:
+    """The distinct terms of a token array with their counts: array<struct<term, n>>.
+
+    Equal tokens stand together once sorted; a term's count is the way to the next term.
+    """
+    def runs(ordered: Column) -> Column:
+        starts = F.filter(
+            F.transform(ordered, lambda t, i: F.when((i == 0) | (t != F.get(ordered, i - 1)), i)), lambda i: i.isNotNull()
+        )
+        return with_value(starts, lambda at: F.transform(at, lambda i, k: F.struct(
+            F.get(ordered, i).alias("term"),
+            (F.coalesce(F.get(at, k + 1), F.size(ordered)) - i).cast("bigint").alias("n"),
+        )))
+
+    return with_value(F.sort_array(tokens), runs)
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def term_counts(token_sets: DataFrame, with_length: bool = False) -> DataFrame:
     """doc_id, term, n (and len when asked): one row per document and distinct term.
 
-    The document length is carried through the aggregation, so term frequency
-    needs no second join. Input partitioned by doc_id needs no shuffle here.
+    Each document is counted on its own, so memory is bounded by the longest document,
+    not by the number of documents in a task.
     """
-    rows = token_sets.select("doc_id", F.size("tokens").alias("len"), F.explode("tokens").alias("term"))
-    counted = rows.groupBy("doc_id", "len", "term").agg(F.count("*").alias("n"))
-    return counted if with_length else counted.drop("len")
+    length = [F.size("tokens").alias("len")] if with_length else []
+    return token_sets.select("doc_id", *length, F.inline(counted_terms("tokens")))
 
 
 def term_frequency(token_sets: DataFrame) -> DataFrame:
