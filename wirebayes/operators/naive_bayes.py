@@ -193,8 +193,10 @@ def score_terms(model: NaiveBayesModel, terms: DataFrame, alphas: list[float] |
     """As ``score_arrays``, for documents whose terms are counted already (see ``doc_terms``)."""
     keys = [model.by] if model.by else []
     strengths = alphas or [next(iter(model.summaries.values())).alpha]
-    joined = terms.join(model.term_counts.withColumnRenamed("n", "__n"), [*keys, "term"], "left")
-    sums = [F.sum(F.col("m") * (F.log(F.col("__n") + a) - F.log(F.lit(a)))) for a in strengths]
+    # Logarithms are taken once per class and term, not once per term of a document.
+    gains = F.array(*[F.log(F.col("n") + a) - F.log(F.lit(a)) for a in strengths])
+    joined = terms.join(model.term_counts.select(*keys, "term", "label", gains.alias("gains")), [*keys, "term"], "left")
+    sums = [F.sum(F.col("m") * F.col("gains")[i]) for i in range(len(strengths))]
     per_class = joined.groupBy(*keys, "doc_id", "len", "label").agg(F.array(*sums).alias("sums"))
     seen = F.map_from_entries(F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", "sums"))))
     per_doc = per_class.groupBy(*keys, "doc_id", "len").agg(seen.alias("seen"))

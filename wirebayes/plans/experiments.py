@@ -109,22 +109,25 @@ def stop_list_variants(corpus: TopicCorpus, zipf_terms: int = 20) -> dict[str, l
     }
 
 
+def under_each_list(docs: DataFrame, variants: dict[str, list[str]]) -> DataFrame:
+    """doc_id, variant, tokens: every document without the terms of each stop list. Texts are split into tokens once."""
+    kept = [
+        F.struct(F.lit(name).alias("variant"), remove_terms("tokens", terms).alias("tokens"))
+        for name, terms in variants.items()
+    ]
+    return docs.select("doc_id", F.inline(F.array(*kept)))
+
+
 def stop_list_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of the topic model under each stop-list variant."""
     corpus = TopicCorpus(spark, data_dir)
     variants = stop_list_variants(corpus)
 
-    def tagged(split: str, min_len: int) -> DataFrame:
-        raw = tokens("text")
-        per_variant = F.array(
-            *[
-                F.struct(F.lit(name).alias("variant"), drop_short(remove_terms(raw, terms), min_len).alias("tokens"))
-                for name, terms in variants.items()
-            ]
-        )
-        return corpus.docs(split).select("doc_id", F.inline(per_variant))
-
-    examples = nb.training_examples(tagged("train", 1), corpus.labels, by="variant").select("variant", "label", "tokens")
-    model = nb.fit(examples, by="variant")
-    predicted = nb.predict(model, tagged("test", MIN_TEST_TOKEN_LEN))
+    examples = nb.training_examples(corpus.train_tokens(stop_lists=False), corpus.labels).select("label", "tokens")
+    # Examples are counted once, with all terms. A variant's counts are those of the terms it keeps.
+    keeps = [F.when(F.col("term").isNull() | ~F.col("term").isin(terms), F.lit(name)) for name, terms in variants.items()]
+    variant = F.explode(F.array_compact(F.array(*keeps))).alias("variant")
+    counts = nb.example_counts(examples).select(variant, "label", "term", "n")
+    model = nb.fit_from_counts(counts.persist(StorageLevel.MEMORY_AND_DISK), by="variant")
+    predicted = nb.predict(model, under_each_list(corpus.test_tokens(stop_lists=False), variants))
     return _judged(predicted, corpus, "variant").select("variant", "n_true", "n_false", "n_skipped", "accuracy")
