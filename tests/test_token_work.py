@@ -1,6 +1,9 @@
-"""Texts are split into tokens once."""
+"""Texts are split into tokens once, and tokens are not copied into the rows made from them."""
+
+from pyspark.sql import functions as F
 
 from wirebayes.functions.text import tokens
+from wirebayes.operators import features
 from wirebayes.plans.experiments import under_each_list
 
 
@@ -14,6 +17,12 @@ def documents(spark, tmp_path):
     return spark.read.parquet(f"{tmp_path}/texts").select("doc_id", tokens("text").alias("tokens"))
 
 
+def test_terms_do_not_carry_the_tokens(spark, tmp_path):
+    counts = features.term_counts(documents(spark, tmp_path), with_length=True)
+    assert {tuple(r) for r in counts.collect()} == {(1, 5, "the", 2), (1, 5, "bank", 2), (1, 5, "us", 1), (3, 1, "the", 1)}
+    assert "size(tokens" not in plan_of(counts.select("doc_id", "term", F.col("n") / F.col("len"))).split("Generate")[0]
+
+
 def test_each_text_is_split_once_for_all_stop_lists(spark, tmp_path):
     kept = under_each_list(documents(spark, tmp_path), {"none": [], "short": ["the"], "long": ["bank", "the"]})
     assert {(r.doc_id, r.variant): r.tokens for r in kept.collect()} == {

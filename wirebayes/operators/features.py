@@ -8,7 +8,7 @@ IDF is ln(N / df), natural log, unsmoothed; nothing is vector-normalised.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -50,8 +50,18 @@ def term_counts(token_sets: DataFrame, with_length: bool = False) -> DataFrame:
     Each document is counted on its own, so memory is bounded by the longest document,
     not by the number of documents in a task.
     """
-    length = [F.size("tokens").alias("len")] if with_length else []
-    return token_sets.select("doc_id", *length, F.inline(counted_terms("tokens")))
+    length = ["len"] if with_length else []
+    return with_length_first(token_sets, ["doc_id"]).select("doc_id", "len", F.inline(counted_terms("tokens"))).select(
+        "doc_id", *length, "term", "n"
+    )
+
+
+def with_length_first(token_sets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """keys..., len, tokens: the length is taken before the tokens are turned into rows.
+
+    If it were taken afterwards, each of a document's rows would carry a copy of all its tokens.
+    """
+    return token_sets.select(*keys, F.size("tokens").alias("len"), "tokens")
 
 
 def term_frequency(token_sets: DataFrame) -> DataFrame:
