@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.conftest import duck, normalized
@@ -248,3 +249,36 @@ def test_lines_of_several_blocks_are_compared_once(monkeypatch):
     monkeypatch.setattr(line_dedup, "within_edits", lambda *a: tried.append(a) or within_edits(*a))
     links = line_dedup.crowd_links([1, 2, 3, 4], lines, [np.arange(4), np.arange(4), np.array([0, 1])], 0.8)
     assert sorted(links) == [(1, 2), (3, 4)] and len(tried) == 2
+
+
+def test_one_rare_word_pair_in_common_is_not_enough_for_long_lines():
+    def block(pair, size, places, lines):
+        keys = line_dedup.pack_keys(np.full(len(lines), pair), np.full(len(lines), size), np.array(places))
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(lines)], ["key", "line_key"])
+
+    def enough(*found):
+        rows = pa.Table.from_batches(line_dedup.pairs_and_crowds(iter(found), 1_000, 0.8)).to_pylist()
+        return {(r["a"], r["b"]): r["enough"] for r in rows}
+
+    assert enough(block(7, 30, [3, 4], [2, 1])) == {(1, 2): False}
+    assert enough(block(7, 30, [3, line_dedup.ANYWHERE], [2, 1])) == {(1, 2): True}
+
+
+@pytest.mark.parametrize("similarity", [0.6, 0.7, 0.8, 0.9])
+def test_similar_lines_meet_often_enough(similarity):
+    random = np.random.default_rng(5)
+    for size in random.integers(3, 60, 300):
+        line = random.integers(0, 40, size)
+        other = line.tolist()
+        for _ in range(line_dedup.allowed_edits(int(size), similarity)):
+            other[random.integers(len(other))] = int(random.integers(0, 40))
+        if other == line.tolist():
+            continue
+        words, bounds = np.array([*line, *other], dtype=np.uint16), np.array([0, size, 2 * size])
+        counts = np.bincount(words, minlength=1 << line_dedup.WORD_BITS)
+        at, keys, places = line_dedup.rare_runs(words, bounds, counts, similarity)
+        packed = line_dedup.pack_keys(keys, np.full(len(keys), size), places)
+        x, y = (dict(zip(keys[at == i].tolist(), packed[at == i].tolist())) for i in (0, 1))
+        a, b = (np.array([keys_of[k] for k in x.keys() & y.keys()], dtype=np.int64) for keys_of in (x, y))
+        near = line_dedup.may_be_similar(a, b, similarity)
+        assert near.sum() >= line_dedup.SHARED_KEYS or line_dedup.one_key_is_enough(a[near], b[near], similarity).any()
