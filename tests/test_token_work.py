@@ -1,9 +1,13 @@
 """Texts are split into tokens once, and tokens are not copied into the rows made from them."""
 
+import math
+
+import pytest
 from pyspark.sql import functions as F
 
 from wirebayes.functions.text import tokens
 from wirebayes.operators import features
+from wirebayes.operators import naive_bayes as nb
 from wirebayes.plans.experiments import under_each_list
 
 
@@ -31,3 +35,24 @@ def test_each_text_is_split_once_for_all_stop_lists(spark, tmp_path):
         (3, "none"): ["the"], (3, "short"): [], (3, "long"): [],
     }
     assert plan_of(kept).count("regexp_extract_all") == 1
+
+
+def test_terms_to_score_are_counted_within_their_document(spark, tmp_path):
+    terms = nb.doc_terms(documents(spark, tmp_path))
+    assert {tuple(r) for r in terms.collect()} == {
+        (1, 5, "the", 2), (1, 5, "bank", 2), (1, 5, "us", 1), (2, 0, None, 0), (3, 1, "the", 1)
+    }
+    assert "Aggregate" not in plan_of(terms)
+
+
+def test_scores_of_more_classes_than_share_a_row(spark):
+    """Class k has the term "a" k times and "b" once."""
+    n = 2 * nb.LANES + 3
+    examples = spark.createDataFrame([(f"{k:03}", ["a"] * k + ["b"]) for k in range(n)], "label string, tokens array<string>")
+    docs = spark.createDataFrame([(1, ["a", "b", "a", "z"]), (2, [])], "doc_id long, tokens array<string>")
+    scores = {(r.doc_id, r.label): r.score for r in nb.score_documents(nb.fit(examples), docs).collect()}
+    assert len(scores) == 2 * n
+    for k in range(n):
+        expected = 2 * math.log(k + 1) + math.log(2) - 4 * math.log(k + 1 + 2) - math.log(n)
+        assert scores[1, f"{k:03}"] == pytest.approx(expected)
+        assert scores[2, f"{k:03}"] == pytest.approx(-math.log(n))

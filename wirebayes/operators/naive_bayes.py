@@ -22,7 +22,8 @@ n(t,c) and N_c. The class-level summary (one row per class) is brought to the
 driver and becomes one constant of the scoring plan, whatever the number of
 classes; the term counts stay a distributed table. Scoring joins each test
 document's distinct terms to the term counts and sums per document and class;
-Spark picks the join.
+Spark picks the join. The counts of LANES classes stand side by side in one row,
+so a term of a document is one row for all of them, not one per class.
 
 Several models can be trained and applied at once by giving a key column
 (``by``): cross-validation folds, smoothing strengths or stop-list variants.
@@ -39,6 +40,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirebayes.operators.common import top_per_group
+from wirebayes.operators.features import counted_terms
 from wirebayes.session import materialize
 
 # Rounding applied to scores only when choosing the best class, so that scores
@@ -46,6 +48,8 @@ from wirebayes.session import materialize
 TIE_DECIMALS = 6
 # The same for ranks of terms and articles.
 RANK_DECIMALS = 9
+# So many classes share a row when documents are scored.
+LANES = 8
 
 
 @dataclass
@@ -169,13 +173,14 @@ def doc_terms(docs: DataFrame, by: str | None = None) -> DataFrame:
     """[by], doc_id, len, term, m: distinct terms of each document with their counts.
 
     A document without tokens keeps one row with a NULL term (m = 0), so every
-    document survives the later joins.
+    document survives the later joins. Each document is counted on its own, so memory
+    does not grow with the number of documents in a task.
     """
     keys = [by] if by else []
     return (
-        docs.select(*keys, "doc_id", F.size("tokens").alias("len"), F.explode_outer("tokens").alias("term"))
-        .groupBy(*keys, "doc_id", "len", "term")
-        .agg(F.count("term").alias("m"))
+        docs.select(*keys, "doc_id", F.size("tokens").alias("len"), "tokens")
+        .select(*keys, "doc_id", "len", F.inline_outer(counted_terms("tokens")).alias("term", "m"))
+        .withColumn("m", F.coalesce("m", F.lit(0)))
     )
 
 
@@ -194,17 +199,26 @@ def score_terms(model: NaiveBayesModel, terms: DataFrame, alphas: list[float] |
     keys = [model.by] if model.by else []
     strengths = alphas or [next(iter(model.summaries.values())).alpha]
     # Logarithms are taken once per class and term, not once per term of a document.
-    gains = F.array(*[F.log(F.col("n") + a) - F.log(F.lit(a)) for a in strengths])
-    joined = terms.join(model.term_counts.select(*keys, "term", "label", gains.alias("gains")), [*keys, "term"], "left")
-    sums = [F.sum(F.col("m") * F.col("gains")[i]) for i in range(len(strengths))]
-    per_class = joined.groupBy(*keys, "doc_id", "len", "label").agg(F.array(*sums).alias("sums"))
-    seen = F.map_from_entries(F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", "sums"))))
-    per_doc = per_class.groupBy(*keys, "doc_id", "len").agg(seen.alias("seen"))
+    place = F.element_at(_constant(model, lambda s: {c.label: i for i, c in enumerate(s.classes)}, "map<string, int>"), F.col("label"))
+    counts = model.term_counts.select(*keys, "term", "n", place.alias("place")).filter("place is not null")
+    gains = [
+        F.max(F.when(F.col("place") % LANES == lane, F.log(F.col("n") + a) - F.log(F.lit(a)))).alias(f"gain_{i}_{lane}")
+        for i, a in enumerate(strengths) for lane in range(LANES)
+    ]
+    by_term = counts.groupBy(*keys, "term", F.floor(F.col("place") / LANES).cast("int").alias("part")).agg(*gains)
+    joined = terms.join(by_term, [*keys, "term"], "left")
+    sums = F.array(*[
+        F.array(*[F.sum(F.col("m") * F.col(f"gain_{i}_{lane}")) for lane in range(LANES)]) for i in range(len(strengths))
+    ])
+    per_part = joined.groupBy(*keys, "doc_id", "len", "part").agg(sums.alias("sums"))
+    seen = F.map_from_entries(F.collect_list(F.when(F.col("part").isNotNull(), F.struct("part", "sums"))))
+    per_doc = per_part.groupBy(*keys, "doc_id", "len").agg(seen.alias("seen"))
     constants = _constant(
         model,
-        lambda s: [{"label": c.label, "log_prior": s.log_prior(c), "log_unseen": [s.log_unseen(c, a) for a in strengths]}
-                   for c in s.classes],
-        "array<struct<label: string, log_prior: double, log_unseen: array<double>>>",
+        lambda s: [{"label": c.label, "part": i // LANES, "lane": i % LANES, "log_prior": s.log_prior(c),
+                    "log_unseen": [s.log_unseen(c, a) for a in strengths]}
+                   for i, c in enumerate(s.classes)],
+        "array<struct<label: string, part: int, lane: int, log_prior: double, log_unseen: array<double>>>",
     )
 
     def scores(i: int) -> Column:
@@ -215,7 +229,7 @@ def score_terms(model: NaiveBayesModel, terms: DataFrame, alphas: list[float] |
                 (
                     c["log_prior"]
                     + F.col("len") * c["log_unseen"][i]
-                    + F.coalesce(F.element_at("seen", c["label"])[i], F.lit(0.0))
+                    + F.coalesce(F.get(F.element_at("seen", c["part"])[i], c["lane"]), F.lit(0.0))
                 ).alias("score"),
             ),
         )
