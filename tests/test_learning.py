@@ -200,3 +200,15 @@ def test_topic_sets_of_a_whole_table(spark, data_root):
     assert {r.doc_id for r in got} == set(tests)
     expected = brute_label_sets(training, some)
     assert {(r.doc_id, r.label): r.gap for r in got if r.doc_id in some} == {k: pytest.approx(g, abs=1e-6) for k, g in expected.items()}
+
+
+def test_expected_counts_of_all_classes_come_from_one_row_per_term(spark):
+    labels = [f"{k:03}" for k in range(nb.LANES + 2)]
+    posteriors = spark.createDataFrame(
+        [(d, [(c, (k + d) / 100) for k, c in enumerate(labels)]) for d in (1, 2)],
+        "doc_id long, posteriors array<struct<label: string, posterior: double>>",
+    )
+    terms = spark.createDataFrame([(1, 3, "a", 3), (2, 2, "a", 1), (2, 2, "b", 1), (3, 0, None, 0)], "doc_id long, len int, term string, m long")
+    got = {(r.label, r.term): r.n for r in nb.expected_counts(terms, posteriors).collect()}
+    expected = {(c, "a"): (3 * (k + 1) + k + 2) / 100 for k, c in enumerate(labels)}
+    assert got == pytest.approx(expected | {(c, "b"): (k + 2) / 100 for k, c in enumerate(labels)})
