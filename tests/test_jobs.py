@@ -31,6 +31,24 @@ def test_incremental_counts_any_order(spark, data_dir):
     same(backward.term_counts(), expected)
 
 
+def test_texts_are_split_once_for_all_updates(spark, tmp_path, monkeypatch):
+    """Three months of arrivals: an article, its correction and a later relabelling, all made up."""
+    lines = [(1, "b1", 0, "train", "2024-01-05", "gold gold"), (2, "b1", 1, "train", "2024-01-05", "oil"), (1, "b2", 0, "train", "2024-02-05", "gold")]
+    spark.createDataFrame(lines, "doc_id long, batch string, line_no long, split string, received_at string, text string").withColumn(
+        "received_at", F.col("received_at").cast("timestamp")
+    ).write.parquet(f"{tmp_path}/articles.parquet")
+    topics = [(1, "aCAT", 1, "2024-01-06"), (2, "aCAT", 1, "2024-01-06"), (2, "bCAT", 2, "2024-03-06")]
+    spark.createDataFrame(topics, "doc_id long, label_line string, revision int, updated_at string").withColumn(
+        "updated_at", F.col("updated_at").cast("timestamp")
+    ).write.parquet(f"{tmp_path}/article_topics.parquet")
+    spark.createDataFrame([("the", "english")], "term string, list_name string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    split, split_texts = [], topic_runs.mu.article_versions
+    monkeypatch.setattr(topic_runs.mu, "article_versions", lambda *a: split.append(a) or split_texts(*a))
+    state = topic_runs.replay_arrivals(spark, str(tmp_path), scratch_path(spark, "inc-once"))
+    assert {tuple(r) for r in state.term_counts().collect()} == {("acat", "gold", 1), ("bcat", "oil", 1)}
+    assert len(state.articles.batches()) == 3 and len(split) == 1
+
+
 def test_similar_articles_equal_brute_force(spark, data_dir):
     corpus = TopicCorpus(spark, data_dir)
     v = unit_vectors(corpus.tokens(stop_lists=None)).join(corpus.current.select("doc_id", "split"), "doc_id")

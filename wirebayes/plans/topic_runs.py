@@ -130,28 +130,34 @@ class ModelState:
         return mu.class_stats_from_counts(self.counts())
 
 
+def by_month(rows: DataFrame, arrived_at: str, name: str) -> DataFrame:
+    """``rows`` with their arrival_month, stored by it, so that each month is read on its own."""
+    path = scratch_path(rows.sparkSession, name)
+    dated = rows.withColumn("arrival_month", utc_month(arrived_at))
+    dated.write.partitionBy("arrival_month").parquet(path)
+    return rows.sparkSession.read.schema(dated.schema).parquet(path)
+
+
 def replay_arrivals(spark: SparkSession, data_dir: str, state_dir: str, reverse: bool = False) -> ModelState:
     """Feed the tables to a ``ModelState`` as monthly arrivals.
 
     Article lines arrive by the UTC month of received_at and label rows by the
     month of updated_at; each month is one update. ``reverse`` replays the
-    months newest first, which must give the same counts.
+    months newest first, which must give the same counts. Texts are split into tokens
+    once, before the first update.
     """
     corpus = TopicCorpus(spark, data_dir)
-    stops = corpus.stop_terms(None)
-    arts = corpus.articles.withColumn("arrival_month", utc_month("received_at"))
-    labs = corpus.article_topics.withColumn("arrival_month", utc_month("updated_at"))
+    # Lines of a month are delivered together; dealt out by article, all tasks share them.
+    lines = mu.article_versions(corpus.articles.repartition("doc_id"), corpus.stop_terms(None))
+    arts = by_month(lines, "received_at", "arrived-articles")
+    labs = by_month(corpus.article_topics, "updated_at", "arrived-labels")
     months = sorted(
-        {r.arrival_month for r in arts.select("arrival_month").distinct().collect()} | {r.arrival_month for r in labs.select("arrival_month").distinct().collect()},
-        reverse=reverse,
+        {r.arrival_month for part in (arts, labs) for r in part.select("arrival_month").distinct().collect()}, reverse=reverse
     )
     state = ModelState(spark, state_dir)
     for version, m in enumerate(months):
-        state.apply(
-            version,
-            mu.article_versions(arts.filter(F.col("arrival_month") == m), stops),
-            mu.label_versions(labs.filter(F.col("arrival_month") == m)),
-        )
+        arrived = F.col("arrival_month") == m
+        state.apply(version, arts.filter(arrived).drop("arrival_month"), mu.label_versions(labs.filter(arrived)))
     return state
 
 
