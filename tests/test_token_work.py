@@ -27,6 +27,16 @@ def test_terms_do_not_carry_the_tokens(spark, tmp_path):
     assert "size(tokens" not in plan_of(counts.select("doc_id", "term", F.col("n") / F.col("len"))).split("Generate")[0]
 
 
+def test_weighted_terms_stay_with_their_document(spark, tmp_path):
+    """The IDF table comes to the terms; they are neither stored nor moved by term."""
+    weights = features.tf_idf(documents(spark, tmp_path))
+    assert {(r.doc_id, r.term): r.tfidf for r in weights.collect()} == pytest.approx({
+        (1, "the"): 2 / 5 * math.log(3 / 2), (1, "bank"): 2 / 5 * math.log(3), (1, "us"): math.log(3) / 5, (3, "the"): math.log(3 / 2)
+    })
+    plan = weights._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "InMemoryTableScan" not in plan and "hashpartitioning(term" not in plan
+
+
 def test_each_text_is_split_once_for_all_stop_lists(spark, tmp_path):
     kept = under_each_list(documents(spark, tmp_path), {"none": [], "short": ["the"], "long": ["bank", "the"]})
     assert {(r.doc_id, r.variant): r.tokens for r in kept.collect()} == {
